@@ -29,18 +29,23 @@ def fill_down(
     within: str = "path",
     order: str = "row_no",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Replace NULLs in ``cols`` by the nearest non-null value at or above the row in its file."""
+    """Replace NULLs in ``cols`` by the nearest non-null value at or above the row in its file.
+
+    With ``distinct`` the filled rows are also de-duplicated. Exact copies of a row
+    fill alike, so de-duplicating after the fill is exact, and it reuses the
+    block partitioning of the fill instead of shuffling the rows a second time.
+    """
     cols = list(cols)
     blk = "_fill_block"
     d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
     run = Window.partitionBy(within, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
         d = d.withColumn(f"_in_{c}", F.last(c, ignorenulls=True).over(run))
-    # last non-null value of each block
-    ends = d.groupBy(within, blk).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}") for c in cols]
-    )
+    # last non-null value of each block: the running value at the block's last line; taken from
+    # the windowed rows, which are already partitioned and sorted by block, so no new shuffle
+    ends = d.groupBy(within, blk).agg(*[F.max_by(f"_in_{c}", F.col(order)).alias(f"_end_{c}") for c in cols])
     before = Window.partitionBy(within).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.select(
         within, blk, *[F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols]
@@ -48,4 +53,6 @@ def fill_down(
     out = null_safe_join(d, carry, [within, blk], "left")
     for c in cols:
         out = out.withColumn(c, F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}"))).drop(f"_in_{c}", f"_carry_{c}")
+    if distinct:
+        out = out.distinct()
     return out.drop(blk)

@@ -21,9 +21,19 @@ MAPPED_GROUPERS = ("APRDRG", "MSDRG")
 OBSTETRIC_NEWBORN_MDC = ("14", "15")
 
 
-def visit_listing(current: DataFrame, facilities: DataFrame) -> DataFrame:
-    """One row per printed visit, coder and financial class filled down, codes parsed, facility derived."""
-    d = fill_down(current, ["coder", "financial_class"])
+VISIT_INPUT = ["coder", "financial_class", "visit_id", "pt_type", "disch_disposition", "prin_dx", "prin_proc",
+               "drg", "soi_rom", "drg_1", "soi_rom_1", "los", "disch_date", "wgt", "alos", "glos", "wgt_1", "alos_1",
+               "glos_1"]
+
+
+def visit_listing(latest: DataFrame, facilities: DataFrame) -> DataFrame:
+    """One row per printed visit, coder and financial class filled down, codes parsed, facility derived.
+
+    ``latest`` holds the rows of each file's latest export (repeats may remain);
+    patient identifiers are dropped before anything else happens.
+    """
+    d = latest.select("period", "hub", "path", "row_no", "exported_at", *VISIT_INPUT)
+    d = fill_down(d, ["coder", "financial_class"], distinct=True)
     d = d.where(F.coalesce(F.trim("visit_id"), F.lit("")) != "")
     ip_op, ptype = patient_type("pt_type")
     d = d.select(

@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(name)).parquet(table_path(root, name))
 
 
+def latest_export(df: DataFrame, file_col: str = "path", version_col: str = "exported_at") -> DataFrame:
+    """Rows of each file's latest export, repeats still included."""
+    latest = df.groupBy(F.col(file_col).alias("_file")).agg(F.max(version_col).alias("_latest"))
+    cond = (df[file_col] == latest["_file"]) & (df[version_col] == latest["_latest"])
+    return df.join(latest, on=cond, how="left_semi")
+
+
 def current_rows(df: DataFrame, file_col: str = "path", version_col: str = "exported_at") -> DataFrame:
     """Rows of each file's latest export, each (file, row_no, version) once.
 
@@ -33,12 +40,17 @@ def current_rows(df: DataFrame, file_col: str = "path", version_col: str = "expo
     de-duplication on those keys; it runs as a hash aggregate with map-side
     combining, partitioned by the whole row rather than by file.
     """
-    latest = df.groupBy(F.col(file_col).alias("_file")).agg(F.max(version_col).alias("_latest"))
-    cond = (df[file_col] == latest["_file"]) & (df[version_col] == latest["_latest"])
-    cur = df.join(latest, on=cond, how="left_semi")
-    return cur.distinct()
+    return latest_export(df, file_col, version_col).distinct()
 
 
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current rows of one export table."""
-    return current_rows(read_table(spark, root, name))
+def read_current(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """The current rows of one export table, optionally only some columns.
+
+    Selecting the needed columns first keeps the scan narrow: the columns still
+    include the row key, so the de-duplication stays exact.
+    """
+    df = read_table(spark, root, name)
+    if columns is not None:
+        keep = [c for c in ("path", "row_no", "hub", "period", "exported_at") if c not in columns] + list(columns)
+        df = df.select(*keep)
+    return current_rows(df)

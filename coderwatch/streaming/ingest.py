@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import listing, pnr
 from ..sources.schemas import ddl
-from ..sources.tables import current_rows
+from ..sources.tables import current_rows, latest_export
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -59,5 +59,5 @@ def coder_pnr_view(spark: SparkSession, sink: str, facilities: DataFrame) -> Dat
 
 def code_listing_view(spark: SparkSession, sink: str) -> DataFrame:
     """Suggested-code rows with codes per visit over the arrived listing exports."""
-    cur = current_rows(arrived_rows(spark, sink, "code_listing"))
-    return listing.codes_per_visit(listing.suggested_code_listing(cur))
+    latest = latest_export(arrived_rows(spark, sink, "code_listing"))
+    return listing.codes_per_visit(listing.suggested_code_listing(latest))
