@@ -43,10 +43,10 @@ entry_counts AS (
 entry_mix AS (
     SELECT period, hub, path, row_no, ip_op, dx_px, entity_kind,
         CASE WHEN entity_kind = 'cdr' THEN CASE WHEN regexp_matches(entity, '\(([^)]*)\)') THEN trim(regexp_extract(entity, '\(([^)]*)\)', 1)) END ELSE entity END AS entity,
-        tot_codes, round_even(100.0 * (cac) / NULLIF(tot_codes, 0), 2) AS cac_pct, round_even(100.0 * (cdi) / NULLIF(tot_codes, 0), 2) AS cdi_pct,
-        round_even(100.0 * (man) / NULLIF(tot_codes, 0), 2) AS man_pct, round_even(100.0 * (oth) / NULLIF(tot_codes, 0), 2) AS oth_pct,
-        crs_s + drct_code_s AS man_auto, round_even(100.0 * (crs_s + drct_code_s) / NULLIF(man, 0), 2) AS man_auto_pct,
-        round_even(round_even(100.0 * (cac) / NULLIF(tot_codes, 0), 2) + round_even(100.0 * (cdi) / NULLIF(tot_codes, 0), 2), 2) AS cac_cdi_pct
+        tot_codes, (CASE WHEN (tot_codes) <> 0 THEN (CASE WHEN 2 * (((cac)::BIGINT * 10000) % ((tot_codes)::BIGINT)) > ((tot_codes)::BIGINT) THEN (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + 1 WHEN 2 * (((cac)::BIGINT * 10000) % ((tot_codes)::BIGINT)) = ((tot_codes)::BIGINT) THEN (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) % 2 ELSE (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) END) / 100.0 END) AS cac_pct, (CASE WHEN (tot_codes) <> 0 THEN (CASE WHEN 2 * (((cdi)::BIGINT * 10000) % ((tot_codes)::BIGINT)) > ((tot_codes)::BIGINT) THEN (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + 1 WHEN 2 * (((cdi)::BIGINT * 10000) % ((tot_codes)::BIGINT)) = ((tot_codes)::BIGINT) THEN (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) % 2 ELSE (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) END) / 100.0 END) AS cdi_pct,
+        (CASE WHEN (tot_codes) <> 0 THEN (CASE WHEN 2 * (((man)::BIGINT * 10000) % ((tot_codes)::BIGINT)) > ((tot_codes)::BIGINT) THEN (((man)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + 1 WHEN 2 * (((man)::BIGINT * 10000) % ((tot_codes)::BIGINT)) = ((tot_codes)::BIGINT) THEN (((man)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + (((man)::BIGINT * 10000) // ((tot_codes)::BIGINT)) % 2 ELSE (((man)::BIGINT * 10000) // ((tot_codes)::BIGINT)) END) / 100.0 END) AS man_pct, (CASE WHEN (tot_codes) <> 0 THEN (CASE WHEN 2 * (((oth)::BIGINT * 10000) % ((tot_codes)::BIGINT)) > ((tot_codes)::BIGINT) THEN (((oth)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + 1 WHEN 2 * (((oth)::BIGINT * 10000) % ((tot_codes)::BIGINT)) = ((tot_codes)::BIGINT) THEN (((oth)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + (((oth)::BIGINT * 10000) // ((tot_codes)::BIGINT)) % 2 ELSE (((oth)::BIGINT * 10000) // ((tot_codes)::BIGINT)) END) / 100.0 END) AS oth_pct,
+        crs_s + drct_code_s AS man_auto, (CASE WHEN (man) <> 0 THEN (CASE WHEN 2 * (((crs_s + drct_code_s)::BIGINT * 10000) % ((man)::BIGINT)) > ((man)::BIGINT) THEN (((crs_s + drct_code_s)::BIGINT * 10000) // ((man)::BIGINT)) + 1 WHEN 2 * (((crs_s + drct_code_s)::BIGINT * 10000) % ((man)::BIGINT)) = ((man)::BIGINT) THEN (((crs_s + drct_code_s)::BIGINT * 10000) // ((man)::BIGINT)) + (((crs_s + drct_code_s)::BIGINT * 10000) // ((man)::BIGINT)) % 2 ELSE (((crs_s + drct_code_s)::BIGINT * 10000) // ((man)::BIGINT)) END) / 100.0 END) AS man_auto_pct,
+        round_even((CASE WHEN (tot_codes) <> 0 THEN (CASE WHEN 2 * (((cac)::BIGINT * 10000) % ((tot_codes)::BIGINT)) > ((tot_codes)::BIGINT) THEN (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + 1 WHEN 2 * (((cac)::BIGINT * 10000) % ((tot_codes)::BIGINT)) = ((tot_codes)::BIGINT) THEN (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) % 2 ELSE (((cac)::BIGINT * 10000) // ((tot_codes)::BIGINT)) END) / 100.0 END) + (CASE WHEN (tot_codes) <> 0 THEN (CASE WHEN 2 * (((cdi)::BIGINT * 10000) % ((tot_codes)::BIGINT)) > ((tot_codes)::BIGINT) THEN (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + 1 WHEN 2 * (((cdi)::BIGINT * 10000) % ((tot_codes)::BIGINT)) = ((tot_codes)::BIGINT) THEN (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) + (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) % 2 ELSE (((cdi)::BIGINT * 10000) // ((tot_codes)::BIGINT)) END) / 100.0 END), 2) AS cac_cdi_pct
     FROM (SELECT *, cac + cdi + man + oth AS tot_codes FROM entry_counts)
 )
 SELECT * FROM entry_mix

@@ -32,7 +32,7 @@ top_lists AS (
 ),
 top_coder AS (
     SELECT period, list_name, rank_no::INTEGER AS rank_no, coder_id, hub, ip_op, code, description, all_suggested,
-        accepted, all_coded, round_even(100.0 * (accepted) / NULLIF(all_suggested, 0), 2) AS precision, round_even(100.0 * (accepted) / NULLIF(all_coded, 0), 2) AS recall
+        accepted, all_coded, (CASE WHEN (all_suggested) <> 0 THEN (CASE WHEN 2 * (((accepted)::BIGINT * 10000) % ((all_suggested)::BIGINT)) > ((all_suggested)::BIGINT) THEN (((accepted)::BIGINT * 10000) // ((all_suggested)::BIGINT)) + 1 WHEN 2 * (((accepted)::BIGINT * 10000) % ((all_suggested)::BIGINT)) = ((all_suggested)::BIGINT) THEN (((accepted)::BIGINT * 10000) // ((all_suggested)::BIGINT)) + (((accepted)::BIGINT * 10000) // ((all_suggested)::BIGINT)) % 2 ELSE (((accepted)::BIGINT * 10000) // ((all_suggested)::BIGINT)) END) / 100.0 END) AS precision, (CASE WHEN (all_coded) <> 0 THEN (CASE WHEN 2 * (((accepted)::BIGINT * 10000) % ((all_coded)::BIGINT)) > ((all_coded)::BIGINT) THEN (((accepted)::BIGINT * 10000) // ((all_coded)::BIGINT)) + 1 WHEN 2 * (((accepted)::BIGINT * 10000) % ((all_coded)::BIGINT)) = ((all_coded)::BIGINT) THEN (((accepted)::BIGINT * 10000) // ((all_coded)::BIGINT)) + (((accepted)::BIGINT * 10000) // ((all_coded)::BIGINT)) % 2 ELSE (((accepted)::BIGINT * 10000) // ((all_coded)::BIGINT)) END) / 100.0 END) AS recall
     FROM (
         SELECT *, row_number() OVER (PARTITION BY period, list_name ORDER BY v DESC NULLS LAST,
             coder_id ASC NULLS LAST, code ASC NULLS LAST, hub ASC NULLS LAST, ip_op ASC NULLS LAST,

@@ -74,7 +74,7 @@ pools AS (
 )
 SELECT p.period, p.list_name, p.rank_no::INTEGER AS rank_no, p.code, p.facility, r.description,
     p.all_suggested::BIGINT AS all_suggested, p.accepted::BIGINT AS accepted, p.all_coded::BIGINT AS all_coded,
-    round_even(100.0 * (p.accepted) / NULLIF(p.all_suggested, 0), 2) AS precision, round_even(100.0 * (p.accepted) / NULLIF(p.all_coded, 0), 2) AS recall
+    (CASE WHEN (p.all_suggested) <> 0 THEN (CASE WHEN 2 * (((p.accepted)::BIGINT * 10000) % ((p.all_suggested)::BIGINT)) > ((p.all_suggested)::BIGINT) THEN (((p.accepted)::BIGINT * 10000) // ((p.all_suggested)::BIGINT)) + 1 WHEN 2 * (((p.accepted)::BIGINT * 10000) % ((p.all_suggested)::BIGINT)) = ((p.all_suggested)::BIGINT) THEN (((p.accepted)::BIGINT * 10000) // ((p.all_suggested)::BIGINT)) + (((p.accepted)::BIGINT * 10000) // ((p.all_suggested)::BIGINT)) % 2 ELSE (((p.accepted)::BIGINT * 10000) // ((p.all_suggested)::BIGINT)) END) / 100.0 END) AS precision, (CASE WHEN (p.all_coded) <> 0 THEN (CASE WHEN 2 * (((p.accepted)::BIGINT * 10000) % ((p.all_coded)::BIGINT)) > ((p.all_coded)::BIGINT) THEN (((p.accepted)::BIGINT * 10000) // ((p.all_coded)::BIGINT)) + 1 WHEN 2 * (((p.accepted)::BIGINT * 10000) % ((p.all_coded)::BIGINT)) = ((p.all_coded)::BIGINT) THEN (((p.accepted)::BIGINT * 10000) // ((p.all_coded)::BIGINT)) + (((p.accepted)::BIGINT * 10000) // ((p.all_coded)::BIGINT)) % 2 ELSE (((p.accepted)::BIGINT * 10000) // ((p.all_coded)::BIGINT)) END) / 100.0 END) AS recall
 FROM (
     SELECT *, row_number() OVER (PARTITION BY period, list_name ORDER BY v DESC NULLS LAST, code ASC NULLS LAST,
         facility ASC NULLS LAST) AS rank_no
