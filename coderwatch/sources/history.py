@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.labels import period_order
+from ..operators.reshape import merge_union
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,7 +51,7 @@ class HistoryStore:
         if mode == "merge":
             periods = rows.select("period").distinct()
             stored = self.read().join(periods, on="period", how="left_semi")
-            rows = stored.unionByName(rows.exceptAll(stored)).checkpoint(eager=True)
+            rows = merge_union(stored, rows).checkpoint(eager=True)
         elif mode != "replace":
             raise ValueError(f"unknown history mode {mode!r}")
         (
