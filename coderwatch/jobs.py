@@ -18,7 +18,7 @@ from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, que
 from .session import work_dir
 from .sources import delivery, landing
 from .sources.history import HistoryStore, with_retention
-from .sources.tables import latest_export, read_current, read_table
+from .sources.tables import read_current, read_latest, read_table
 
 
 def _dir_key(data_dir: str) -> str:
@@ -261,7 +261,7 @@ def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per printed inpatient visit."""
-    return visits.visit_listing(latest_export(read_table(spark, data_dir, "visit_export")), _facilities(spark, data_dir))
+    return visits.visit_listing(read_latest(spark, data_dir, "visit_export"), _facilities(spark, data_dir))
 
 
 def drg_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +369,7 @@ def facility_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggested_code_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit and suggested code."""
-    return listing.suggested_code_listing(latest_export(read_table(spark, data_dir, "code_listing")))
+    return listing.suggested_code_listing(read_latest(spark, data_dir, "code_listing"))
 
 
 def cdr_acct_rej(spark: SparkSession, data_dir: str) -> DataFrame:

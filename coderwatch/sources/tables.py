@@ -14,10 +14,29 @@ from pyspark.sql import functions as F
 from .schemas import ddl
 
 
+LANDED_MARKER = "_landed_current"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_landed(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether table ``name`` under ``root`` was written by landing and holds current rows only.
+
+    Both the folder's landing marker and the table's own commit marker must exist,
+    so a table whose rewrite stopped part way is read with the current-row rule.
+    """
+    root = root.rstrip("/")
+    return _fs_exists(spark, f"{root}/{LANDED_MARKER}") and _fs_exists(spark, f"{table_path(root, name)}/_SUCCESS")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table with its declared schema."""
     return spark.read.schema(ddl(name)).parquet(table_path(root, name))
@@ -53,4 +72,12 @@ def read_current(spark: SparkSession, root: str, name: str, columns: list[str] |
     if columns is not None:
         keep = [c for c in ("path", "row_no", "hub", "period", "exported_at") if c not in columns] + list(columns)
         df = df.select(*keep)
+    if is_landed(spark, root, name):
+        return df
     return current_rows(df)
+
+
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of each file's latest export (repeats may remain) of one export table."""
+    df = read_table(spark, root, name)
+    return df if is_landed(spark, root, name) else latest_export(df)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import math
 import os
 
@@ -65,3 +67,11 @@ def assert_same_rows(spark_rows, duck_rows, columns, digits: int = 6, rel: float
                     assert math.isclose(x, y, rel_tol=rel, abs_tol=10 ** -digits), f"{c}: {x} vs {y}\n{ra}\n{rb}"
             else:
                 assert x == y, f"{c}: {x!r} vs {y!r}\n{ra}\n{rb}"
+
+
+def plan_text(df, mode: str = "extended") -> str:
+    """The plans Spark prints for ``df``."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()

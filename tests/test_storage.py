@@ -16,6 +16,8 @@ from coderwatch.sources.landing import land_current_exports
 from coderwatch.sources.schemas import EXPORT_TABLES
 from coderwatch.sources.tables import read_current
 
+from .compare import plan_text
+
 SCHEMA = "period string, coder_id string, n long"
 
 
@@ -124,3 +126,14 @@ def test_listing_fill_down_spans_split_inputs(spark):
     df = spark.createDataFrame(data, ddl("code_listing")).repartition(3)
     got = sorted((r.row_no, r.dx_px, r.code, r.coder_id) for r in listing.suggested_code_listing(df).collect())
     assert got == [(2, "Dx", "I10", "jd1"), (3, "Dx", "I10", "jd1"), (7, "CPT", "99283", "jd1")]
+
+
+def test_landed_tables_skip_the_current_row_step(spark, sf0001, scratch):
+    from coderwatch.sources.tables import is_landed
+    out = f"{scratch}/landed"
+    assert not is_landed(spark, sf0001, "pnr_export")
+    land_current_exports(spark, sf0001, out)
+    assert is_landed(spark, out, "pnr_export")
+    plan = plan_text(read_current(spark, out, "pnr_export"))
+    assert "Aggregate" not in plan and "Join" not in plan
+    assert read_current(spark, out, "pnr_export").count() == read_current(spark, sf0001, "pnr_export").count()
