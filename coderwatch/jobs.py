@@ -205,11 +205,14 @@ def provider_query_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return queries.provider_query_patterns(read_current(spark, data_dir, "query_export"))
 
 
+def _query_rate(spark, d, vl):
+    ql = query_listing(spark, d)
+    return scorecards.query_rate(vl, queries.coder_queries(ql), queries.facility_queries(ql))
+
+
 def query_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries per visit coded per coder and per facility."""
-    ql = query_listing(spark, data_dir)
-    return scorecards.query_rate(visit_listing(spark, data_dir), queries.coder_queries(ql),
-                                 queries.facility_queries(ql))
+    return _query_rate(spark, data_dir, visit_listing(spark, data_dir))
 
 
 def query_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +223,8 @@ def query_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations across coders of query rate, severity, precision and volume."""
     vl = visit_listing(spark, data_dir)
-    return scorecards.metric_correlations(query_rate(spark, data_dir), apr_visits(spark, data_dir), vl,
-                                          cdr_pnr(spark, data_dir))
+    apr = visits.apr_visits(visits.drg_long(vl), read_table(spark, data_dir, "apr_weights"))
+    return scorecards.metric_correlations(_query_rate(spark, data_dir, vl), apr, vl, cdr_pnr(spark, data_dir))
 
 
 # --- HAC, case mix, productivity ------------------------------------------------------
@@ -408,8 +411,11 @@ def quadrant_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_activity_coders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coders with no assisted codes, no queries or no HACs in a quarter."""
-    return scorecards.zero_activity_coders(visit_listing(spark, data_dir), cdr_pnr(spark, data_dir),
-                                           query_listing(spark, data_dir), cdr_hac(spark, data_dir))
+    cons = pnr_consolidated(spark, data_dir)
+    lead = pnr.lead_facility(cons, _facilities(spark, data_dir))
+    hac_rows = hac.coder_hac(read_current(spark, data_dir, "hac_export"), lead)
+    return scorecards.zero_activity_coders(visit_listing(spark, data_dir), pnr.coder_pnr(cons, lead),
+                                           query_listing(spark, data_dir), hac_rows)
 
 
 def unmatched_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

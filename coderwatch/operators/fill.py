@@ -41,8 +41,7 @@ def fill_down(
     blk = "_fill_block"
     d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
     run = Window.partitionBy(within, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    for c in cols:
-        d = d.withColumn(f"_in_{c}", F.last(c, ignorenulls=True).over(run))
+    d = d.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(run) for c in cols})
     # last non-null value of each block: the running value at the block's last line; taken from
     # the windowed rows, which are already partitioned and sorted by block, so no new shuffle
     ends = d.groupBy(within, blk).agg(*[F.max_by(f"_in_{c}", F.col(order)).alias(f"_end_{c}") for c in cols])
@@ -51,8 +50,8 @@ def fill_down(
         within, blk, *[F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols]
     )
     out = null_safe_join(d, carry, [within, blk], "left")
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}"))).drop(f"_in_{c}", f"_carry_{c}")
+    out = out.withColumns({c: F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")) for c in cols})
+    out = out.drop(*[f"_in_{c}" for c in cols], *[f"_carry_{c}" for c in cols])
     if distinct:
         out = out.distinct()
     return out.drop(blk)

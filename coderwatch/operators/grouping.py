@@ -33,9 +33,7 @@ def group_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> Dat
     """Replace each ``sums`` column by its total over the row's group, keeping every row."""
     tmp = [F.sum(c).alias(f"_tot_{c}") for c in sums]
     out = attach_group_aggs(df, keys, tmp)
-    for c in sums:
-        out = out.withColumn(c, F.col(f"_tot_{c}")).drop(f"_tot_{c}")
-    return out
+    return out.withColumns({c: F.col(f"_tot_{c}") for c in sums}).drop(*[f"_tot_{c}" for c in sums])
 
 
 def share_and_deviation(df: DataFrame, by: Sequence[str], value: str, share: str, deviation: str) -> DataFrame:

@@ -56,10 +56,10 @@ def file_headers(current: DataFrame) -> DataFrame:
     A name repeated within one header gets the suffix __1 (then __2, ...).
     """
     h = current.where(F.col("row_no") == HEADER_ROW).select("path", F.posexplode("cells").alias("pos", "raw"))
-    h = h.where((F.col("pos") >= 1) & (F.trim("raw") != "")).withColumn("method", F.trim("raw"))
-    w = Window.partitionBy("path", "method").orderBy("pos")
-    h = h.withColumn("_dup", F.row_number().over(w) - 1)
-    h = h.withColumn("method", F.when(F.col("_dup") > 0, F.concat("method", F.lit("__"), F.col("_dup").cast("string"))).otherwise(F.col("method")))
+    h = h.where((F.col("pos") >= 1) & (F.trim("raw") != "")).select("path", "pos", F.trim("raw").alias("name"))
+    dup = F.row_number().over(Window.partitionBy("path", "name").orderBy("pos")) - 1
+    h = h.select("path", "pos", F.when(dup > 0, F.concat("name", F.lit("__"), dup.cast("string")))
+                 .otherwise(F.col("name")).alias("method"))
     h = h.withColumn("method_name", method_class_name("method"))
     return h.groupBy("path").agg(
         F.array_sort(F.collect_list(F.struct("pos", "method", "method_name"))).alias("methods")
@@ -96,13 +96,11 @@ def _sum_where(pred) -> Column:
 def class_counts(rows: DataFrame) -> DataFrame:
     """Per data row: counts per class (name contains the class tag, any case), re-keyed
     suggestions (MAN.CRS.S, MAN.Drct.Code.S) and evidence-view entries ('Evi')."""
-    out = rows
-    for cls in CLASSES:
-        out = out.withColumn(cls.lower(), _sum_where(lambda m, c=cls: F.lower(m["method_name"]).contains(c.lower())))
-    out = out.withColumn("crs_s", _sum_where(lambda m: m["method_name"] == MANUAL_FROM_SUGGESTION[0]))
-    out = out.withColumn("drct_code_s", _sum_where(lambda m: m["method_name"] == MANUAL_FROM_SUGGESTION[1]))
-    out = out.withColumn("evidence", _sum_where(lambda m: m["method_name"].contains("Evi")))
-    return out.drop("cells", "methods")
+    new = {cls.lower(): _sum_where(lambda m, c=cls: F.lower(m["method_name"]).contains(c.lower())) for cls in CLASSES}
+    new["crs_s"] = _sum_where(lambda m: m["method_name"] == MANUAL_FROM_SUGGESTION[0])
+    new["drct_code_s"] = _sum_where(lambda m: m["method_name"] == MANUAL_FROM_SUGGESTION[1])
+    new["evidence"] = _sum_where(lambda m: m["method_name"].contains("Evi"))
+    return rows.withColumns(new).drop("cells", "methods")
 
 
 def entry_method_long(current: DataFrame) -> DataFrame:
@@ -117,13 +115,13 @@ def entry_method_long(current: DataFrame) -> DataFrame:
 
 
 def _shares(df: DataFrame) -> DataFrame:
-    return (
-        df.withColumn("cac_pct", ratio("cac", "tot_codes"))
-        .withColumn("cdi_pct", ratio("cdi", "tot_codes"))
-        .withColumn("man_pct", ratio("man", "tot_codes"))
-        .withColumn("man_auto_pct", ratio(F.col("crs_s") + F.col("drct_code_s"), "man"))
-        .withColumn("cac_cdi_pct", F.col("cac_pct") + F.col("cdi_pct"))
-    )
+    return df.withColumns({
+        "cac_pct": ratio("cac", "tot_codes"),
+        "cdi_pct": ratio("cdi", "tot_codes"),
+        "man_pct": ratio("man", "tot_codes"),
+        "man_auto_pct": ratio(F.col("crs_s") + F.col("drct_code_s"), "man"),
+        "cac_cdi_pct": ratio("cac", "tot_codes") + ratio("cdi", "tot_codes"),
+    })
 
 
 SHARE_COLS = ["cac", "cdi", "man", "oth", "crs_s", "drct_code_s", "tot_codes", "cac_pct", "cdi_pct", "man_pct",
@@ -152,12 +150,13 @@ def facility_entry(current: DataFrame, facilities: DataFrame) -> DataFrame:
 def entry_mix_percent(current: DataFrame) -> DataFrame:
     """Per-row entry mix as percentages of all four classes, rounded half to even."""
     c = class_counts(data_rows(current))
-    c = c.withColumn("entity", F.when(F.col("entity_kind") == "cdr", coder_id("entity")).otherwise(F.col("entity")))
-    c = c.withColumn("tot_codes", F.col("cac") + F.col("cdi") + F.col("man") + F.col("oth"))
-    c = c.withColumn("man_auto", F.col("crs_s") + F.col("drct_code_s"))
-    for cls in ("cac", "cdi", "man", "oth"):
-        c = c.withColumn(f"{cls}_pct", pct(cls, "tot_codes"))
-    c = c.withColumn("man_auto_pct", pct("man_auto", "man"))
+    c = c.withColumns({
+        "entity": F.when(F.col("entity_kind") == "cdr", coder_id("entity")).otherwise(F.col("entity")),
+        "tot_codes": F.col("cac") + F.col("cdi") + F.col("man") + F.col("oth"),
+        "man_auto": F.col("crs_s") + F.col("drct_code_s"),
+    })
+    c = c.withColumns({f"{cls}_pct": pct(cls, "tot_codes") for cls in ("cac", "cdi", "man", "oth")}
+                      | {"man_auto_pct": pct("man_auto", "man")})
     c = c.withColumn("cac_cdi_pct", round2(F.col("cac_pct") + F.col("cdi_pct")))
     return c.select(
         "period", "hub", "path", "row_no", "ip_op", "dx_px", "entity_kind", "entity", "tot_codes",
