@@ -339,9 +339,7 @@ def cdr_drg_apr_slg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdr_drg_apr_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity averages, slugging and WAR in one row per coder."""
-    pc = _per_class(spark, data_dir)
-    return severity.coder_severity_stats(severity.coder_severity_avg(pc), severity.coder_slugging(pc),
-                                         severity.coder_war(pc, cdr_fac(spark, data_dir)))
+    return severity.coder_severity_stats(_per_class(spark, data_dir), cdr_fac(spark, data_dir))
 
 
 def war_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
