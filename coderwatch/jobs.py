@@ -88,6 +88,11 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnr_files.period_comparison(cdr_pnr(spark, data_dir))
 
 
+def facility_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of facility precision and recall from the previous quarter."""
+    return pnr_files.facility_period_comparison(fac_pnr(spark, data_dir))
+
+
 def recurring_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coders more than one sd below their peers in two or more quarters."""
     return pnr_files.recurring_outliers(cdr_pnr(spark, data_dir))
@@ -416,6 +421,16 @@ def zero_activity_coders(spark: SparkSession, data_dir: str) -> DataFrame:
                                            query_listing(spark, data_dir), hac_rows)
 
 
+def coder_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coder and quarter, the coder's volume in every report in one row."""
+    cons = pnr_consolidated(spark, data_dir)
+    lead = pnr.lead_facility(cons, _facilities(spark, data_dir))
+    return scorecards.coder_workload(
+        pnr.coder_pnr(cons, lead), cdr_prod(spark, data_dir), visit_listing(spark, data_dir), cdr_qry(spark, data_dir),
+        hac.coder_hac(read_current(spark, data_dir, "hac_export"), lead), suggested_code_listing(spark, data_dir),
+    )
+
+
 def unmatched_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility names used in the exports that the facility lookup lacks."""
     cons = pnr_consolidated(spark, data_dir)
