@@ -9,39 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import jobs
+from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, severity, visits
 from .session import work_dir
 from .sources import delivery, landing
 from .sources.csv_sink import write_report_csv, written_counts
 from .sources.history import HistoryStore
+from .sources.tables import read_current, read_latest, read_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-# Reports whose rows are kept per period in the history, so quarters can be compared.
-HISTORY_REPORTS: dict[str, Job] = {
-    "pnr_consolidated": jobs.pnr_consolidated,
-    "fac_pnr": jobs.fac_pnr,
-    "cdr_fac": jobs.cdr_fac,
-    "cdr_pnr": jobs.cdr_pnr,
-    "cdr_qry": jobs.cdr_qry,
-    "fac_qry": jobs.fac_qry,
-    "query_listing": jobs.query_listing,
-    "fac_pnr_dxpx": jobs.fac_pnr_dxpx,
-    "cdr_pnr_dxpx": jobs.cdr_pnr_dxpx,
-    "cde_pnr_dxpx": jobs.cde_pnr_dxpx,
-    "cde_pnr_ccmcc": jobs.cde_pnr_ccmcc,
-    "cdr_entry": jobs.cdr_entry,
-    "fac_entry": jobs.fac_entry,
-    "cdr_hac": jobs.cdr_hac,
-    "visit_listing": jobs.visit_listing,
-    "cdr_drg_apr_war": jobs.cdr_drg_apr_war,
-    "cdr_cmi_fc": jobs.cdr_cmi_fc,
-    "cdr_cmi": jobs.cdr_cmi,
-    "cdr_prod": jobs.cdr_prod,
-    "suggested_code_listing": jobs.suggested_code_listing,
-    "export_validation": jobs.export_validation,
-    "period_profile": jobs.period_profile,
-}
-
 # Hub-level reports published as CSV folders per period and hub.
 CSV_REPORTS: dict[str, Job] = {
     "fac_pnr": jobs.fac_pnr,
@@ -74,13 +50,106 @@ def report_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return manifest
 
 
+class StagedInputs:
+    """Shared inputs of one quarterly run, each computed once and written to the run's folder.
+
+    Several reports start from the same cleaned tables (the filled-down visit
+    listing, the suggestion listing, the consolidated precision rows, the lead
+    facilities). Each is written once as a table in the shared folder and read
+    back, which cuts its lineage: later reports neither recompute it nor depend on
+    the tasks that made it. Reads of the landed tables keep only the run's
+    periods, a partition filter.
+    """
+
+    def __init__(self, spark: SparkSession, landed: str, stage_dir: str, periods: Sequence[str] | None):
+        self.spark, self.landed, self.stage_dir, self.periods = spark, landed, stage_dir.rstrip("/"), periods
+        self._done: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        return _only(read_current(self.spark, self.landed, name), self.periods)
+
+    def latest(self, name: str) -> DataFrame:
+        return _only(read_latest(self.spark, self.landed, name), self.periods)
+
+    def lookup(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.landed, name)
+
+    def staged(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._done:
+            path = f"{self.stage_dir}/{name}"
+            build().write.mode("overwrite").parquet(path)
+            self._done[name] = self.spark.read.parquet(path)
+        return self._done[name]
+
+    @property
+    def consolidated(self) -> DataFrame:
+        return self.staged("pnr_consolidated", lambda: pnr.consolidate_pnr(self.table("pnr_export")))
+
+    @property
+    def lead(self) -> DataFrame:
+        return self.staged("cdr_fac", lambda: pnr.lead_facility(self.consolidated, self.lookup("facilities")))
+
+    @property
+    def code_rows(self) -> DataFrame:
+        return self.staged("code_pnr_clean", lambda: code_pnr.clean_code_pnr(self.table("code_pnr_export")))
+
+    @property
+    def visits(self) -> DataFrame:
+        return self.staged("visit_listing",
+                           lambda: visits.visit_listing(self.latest("visit_export"), self.lookup("facilities")))
+
+    @property
+    def apr(self) -> DataFrame:
+        return self.staged("apr_visits",
+                           lambda: visits.apr_visits(visits.drg_long(self.visits), self.lookup("apr_weights")))
+
+    @property
+    def queries(self) -> DataFrame:
+        return self.staged("query_listing",
+                           lambda: queries.query_listing(self.table("query_export"), self.lookup("facilities")))
+
+    @property
+    def suggestions(self) -> DataFrame:
+        return self.staged("suggested_code_listing", lambda: listing.suggested_code_listing(self.latest("code_listing")))
+
+
+# How each history report is built from the staged inputs of a run.
+RUN_REPORTS: dict[str, Callable[[StagedInputs], DataFrame]] = {
+    "pnr_consolidated": lambda s: s.consolidated,
+    "fac_pnr": lambda s: pnr.facility_pnr(s.consolidated, s.lookup("facilities")),
+    "cdr_fac": lambda s: s.lead,
+    "cdr_pnr": lambda s: pnr.coder_pnr(s.consolidated, s.lead),
+    "cdr_qry": lambda s: queries.coder_queries(s.queries),
+    "fac_qry": lambda s: queries.facility_queries(s.queries),
+    "query_listing": lambda s: s.queries,
+    "fac_pnr_dxpx": lambda s: code_pnr.facility_code_pnr(s.code_rows),
+    "cdr_pnr_dxpx": lambda s: code_pnr.coder_code_pnr(s.code_rows),
+    "cde_pnr_dxpx": lambda s: code_pnr.code_pnr(code_pnr.facility_code_pnr(s.code_rows)),
+    "cde_pnr_ccmcc": lambda s: code_pnr.ccmcc_code_pnr(code_pnr.code_pnr(code_pnr.facility_code_pnr(s.code_rows)),
+                                                       s.lookup("code_ref")),
+    "cdr_entry": lambda s: entry.coder_entry(s.table("entry_cells")),
+    "fac_entry": lambda s: entry.facility_entry(s.table("entry_cells"), s.lookup("facilities")),
+    "cdr_hac": lambda s: hac.coder_hac(s.table("hac_export"), s.lead),
+    "visit_listing": lambda s: s.visits,
+    "cdr_drg_apr_war": lambda s: severity.coder_war(severity.per_class_from(s.apr, s.visits), s.lead),
+    "cdr_cmi_fc": lambda s: cmi.case_mix_by_class(s.table("cmi_export")),
+    "cdr_cmi": lambda s: cmi.case_mix(cmi.case_mix_by_class(s.table("cmi_export"))),
+    "cdr_prod": lambda s: prod.coder_productivity(s.table("prod_export")),
+    "suggested_code_listing": lambda s: s.suggestions,
+    "export_validation": lambda s: pnr_files.export_validation(s.table("pnr_export")),
+    "period_profile": lambda s: pnr_files.period_profile(s.table("pnr_export")),
+}
+
+
 def quarterly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          periods: Sequence[str] | None = None, on_missing: str = "halt") -> DataFrame:
     """Run every report block for ``periods`` (all by default) and store them in the history.
 
     ``on_missing='halt'`` stops before any write when an expected file is missing;
     ``'report'`` continues and lists the missing files in the returned manifest.
-    The manifest has one row per report and period with the rows stored.
+    The exports are landed once (current rows only), shared inputs are staged once,
+    and each report's periods replace the same periods of its history. The
+    manifest has one row per report and period with the rows stored.
     """
     out = (out_dir or work_dir(spark, "quarterly", jobs._dir_key(data_dir))).rstrip("/")
     missing = _only(delivery.missing_files(spark, data_dir), periods)
@@ -88,11 +157,12 @@ def quarterly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None
         delivery.require_complete(missing)
     landed = f"{out}/landed"
     landing.land_current_exports(spark, data_dir, landed)
+    staged = StagedInputs(spark, landed, f"{out}/stage", periods)
     manifest = missing.groupBy("period").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
         F.lit("missing_files").alias("report"), "period", "n_rows"
     )
-    for name, job in HISTORY_REPORTS.items():
-        df = _only(job(spark, landed), periods)
+    for name, build in RUN_REPORTS.items():
+        df = build(staged)
         store = HistoryStore(spark, f"{out}/history/{name}", df.schema)
         store.write(df)
         stored = _only(store.read(), periods).join(df.select("period").distinct(), on="period", how="left_semi")

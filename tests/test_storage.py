@@ -137,3 +137,18 @@ def test_landed_tables_skip_the_current_row_step(spark, sf0001, scratch):
     plan = plan_text(read_current(spark, out, "pnr_export"))
     assert "Aggregate" not in plan and "Join" not in plan
     assert read_current(spark, out, "pnr_export").count() == read_current(spark, sf0001, "pnr_export").count()
+
+
+def test_quarterly_run_stores_each_report_like_its_job(spark, sf0001, scratch):
+    from coderwatch import jobs
+    from coderwatch.quarterly import RUN_REPORTS, quarterly_report_run
+
+    out = f"{scratch}/run"
+    manifest = quarterly_report_run(spark, sf0001, out_dir=out, periods=["2018.2"], on_missing="report")
+    got = {(r.report, r.period): r.n_rows for r in manifest.collect()}
+    for name in ("cdr_pnr", "cdr_drg_apr_war", "suggested_code_listing", "fac_entry"):
+        stored = spark.read.schema(getattr(jobs, name)(spark, sf0001).schema).parquet(f"{out}/history/{name}")
+        expect = getattr(jobs, name)(spark, sf0001).where(F.col("period") == "2018.2")
+        assert sorted(map(tuple, stored.select(*expect.columns).collect())) == sorted(map(tuple, expect.collect()))
+        assert got[(name, "2018.2")] == expect.count()
+    assert {r for r, _ in got} >= set(RUN_REPORTS)
