@@ -44,3 +44,10 @@ def test_window_check_catches_an_unpartitioned_window(spark):
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     lines = [ln for ln in plan_text(df).split("== Physical Plan ==")[1].splitlines() if re.search(r"\bWindow \[", ln)]
     assert any(re.search(r"windowspecdefinition\((?:[^,()]+ (?:ASC|DESC)|specifiedwindowframe)", ln) for ln in lines)
+
+
+@pytest.mark.parametrize("name", ["top_coder_codes", "rejection_audit_sample", "top_performers"])
+def test_top_lists_are_limited_before_the_shuffle(spark, sf0001, name):
+    physical = plan_text(getattr(jobs, name)(spark, sf0001)).split("== Physical Plan ==")[1]
+    # one limit per task before the exchange and one after it
+    assert physical.count("WindowGroupLimit") >= 2
