@@ -504,27 +504,28 @@ def history_retention(spark: SparkSession, data_dir: str, keep_thru: str = "2018
 
 def _stream_dirs(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     base = work_dir(spark, "streams", _dir_key(data_dir), table)
-    return f"{base}/rows", f"{base}/checkpoint"
+    return f"{base}/current", f"{base}/current_checkpoint"
 
 
 def streaming_cdr_pnr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the precision exports as a stream, then report coder precision over the arrived rows."""
+    """Stream the precision exports into a maintained current-rows table, then report coder precision on it."""
     from .sources.tables import table_path
-    from .streaming.ingest import coder_pnr_view, start_ingest
+    from .streaming.ingest import current_table, start_current_table
 
-    sink, ckpt = _stream_dirs(spark, data_dir, "pnr_export")
-    start_ingest(spark, table_path(data_dir, "pnr_export"), "pnr_export", sink, ckpt).awaitTermination()
-    return coder_pnr_view(spark, sink, _facilities(spark, data_dir))
+    store, ckpt = _stream_dirs(spark, data_dir, "pnr_export")
+    start_current_table(spark, table_path(data_dir, "pnr_export"), "pnr_export", store, ckpt).awaitTermination()
+    cons = pnr.consolidate_pnr(current_table(spark, store, "pnr_export"))
+    return pnr.coder_pnr(cons, pnr.lead_facility(cons, _facilities(spark, data_dir)))
 
 
 def streaming_code_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the suggested-code listing as a stream, then report codes per visit over the arrived rows."""
+    """Stream the suggested-code listing into a maintained current-rows table, then count codes per visit."""
     from .sources.tables import table_path
-    from .streaming.ingest import code_listing_view, start_ingest
+    from .streaming.ingest import current_table, start_current_table
 
-    sink, ckpt = _stream_dirs(spark, data_dir, "code_listing")
-    start_ingest(spark, table_path(data_dir, "code_listing"), "code_listing", sink, ckpt).awaitTermination()
-    return code_listing_view(spark, sink)
+    store, ckpt = _stream_dirs(spark, data_dir, "code_listing")
+    start_current_table(spark, table_path(data_dir, "code_listing"), "code_listing", store, ckpt).awaitTermination()
+    return listing.codes_per_visit(listing.suggested_code_listing(current_table(spark, store, "code_listing")))
 
 
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
