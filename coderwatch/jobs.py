@@ -504,7 +504,7 @@ def history_retention(spark: SparkSession, data_dir: str, keep_thru: str = "2018
 
 def _stream_dirs(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     base = work_dir(spark, "streams", _dir_key(data_dir), table)
-    return f"{base}/current", f"{base}/current_checkpoint"
+    return f"{base}/current_by_hub", f"{base}/current_by_hub_checkpoint"
 
 
 def streaming_cdr_pnr(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,25 +73,27 @@ def code_listing_view(spark: SparkSession, sink: str) -> DataFrame:
 def _current_upsert(spark: SparkSession, store: str, table: str):
     """foreachBatch function folding a micro-batch into the current-rows table at ``store``.
 
-    The batch's periods are read from the store, unioned with the batch and
-    reduced by the current-row rule (latest export per path, repeats once); the
-    result is staged through a reliable checkpoint and replaces those period
-    partitions. The rule is idempotent, so a batch replayed after a restart
-    leaves the store as it was.
+    The store is partitioned by (period, hub): a file belongs to one hub and
+    quarter, so only the hub-quarters the batch touches are read back, unioned
+    with the batch and reduced by the current-row rule (latest export per path,
+    repeats once). The result is staged through a reliable checkpoint and
+    replaces exactly those partitions. Data sets grow by adding hubs, so the
+    rewritten volume per batch stays bounded. The rule is idempotent, so a batch
+    replayed after a restart leaves the store as it was.
     """
     from ..sources.history import _exists
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        periods = batch.select("period").distinct()
-        if not periods.take(1):
+        touched = batch.select("period", "hub").distinct()
+        if not touched.take(1):
             return
         rows = batch
         if _exists(spark, store):
-            stored = spark.read.schema(ddl(table)).parquet(store).join(periods, on="period", how="left_semi")
+            stored = spark.read.schema(ddl(table)).parquet(store).join(touched, on=["period", "hub"], how="left_semi")
             rows = stored.unionByName(batch)
         merged = current_rows(rows).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(store))
+         .partitionBy("period", "hub").parquet(store))
 
     return upsert
 
