@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coderwatch.llm.staging import class_sample, text_slices
+from coderwatch.llm.staging import class_sample, text_slices, with_fields
 
 SLOTS = 1 << 20
 UNKNOWN = "und"
@@ -153,7 +153,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, text: str = "tex
     """
     added = ("lang_pred", "score", "coverage")
     kept = docs.drop(*added)
-    schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("coverage")).schema
+    schema = with_fields(kept, "lang_pred string, score double, coverage double")
     false = filters.false_positives() if filters.languages else np.zeros(0)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coderwatch.llm.language_id import learn_filters, predict_language
+from coderwatch.llm.line_runs import remove_repeated_runs
+from coderwatch.llm.main_text import extract_main_text
+from coderwatch.llm.phrase_index import find_contamination
+from coderwatch.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from coderwatch.llm.staging import held_out
 from coderwatch.llm.toxicity import learn_lexicon, score_toxicity
+from coderwatch.llm.url_templates import judge_urls
+from coderwatch.llm.warc import read_warc, write_warc
+from coderwatch.session import work_dir
+
+
+#: Fixed URL rules: a verdict for a host with its subdomains and the beginning of a path.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +43,55 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     lexicon = learn_lexicon(docs.join(labels, "doc_id"))
     return score_toxicity(docs, lexicon).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def piece_model(folder: str | None = None) -> PieceModel:
+    """The SentencePiece model of the tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    return PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def pieces_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives back its text."""
+    model = piece_model()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+                          F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the words inside 10-word passages of benchmark items, and the items found."""
+    found = find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items")
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL with its verdict, from the fixed rules or from the templates learned with them."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives and list the records read back from them.
+
+    Size and digest of a response are those of the payload read; a revisit's are in its headers.
+    """
+    folder = work_dir(spark, "llm", f"warc-{uuid.uuid4().hex}")
+    write_warc(_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder, payload=True)
+    page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier place already has."""
+    return remove_repeated_runs(_table(spark, data_dir, "documents")).select("doc_id", "lines_removed", "text")

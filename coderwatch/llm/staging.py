@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coderwatch.session import work_dir
 
@@ -24,6 +25,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_fields(df: DataFrame, fields: str) -> StructType:
+    """The schema of ``df`` with further nullable fields, given as DDL."""
+    return StructType(df.schema.fields + StructType.fromDDL(fields).fields)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model learns from."""
     return F.crc32(doc_id.cast("string")) % 5 == 0

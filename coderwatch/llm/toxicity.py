@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coderwatch.llm.staging import class_sample, text_slices
+from coderwatch.llm.staging import class_sample, text_slices, with_fields
 
 #: Letters of other scripts that look like Latin ones, each above the letter it stands for.
 LOOKALIKES = ("аеорсухіѕјԁԛαορνικτυ",
@@ -155,7 +155,7 @@ def score_toxicity(docs: DataFrame, lexicon: ToxicLexicon, text: str = "text") -
     these names are replaced; others pass through.
     """
     kept = docs.drop("score", "predicted")
-    schema = kept.select("*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema
+    schema = with_fields(kept, "score double, predicted int")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.matcher()
