@@ -16,6 +16,7 @@ from coderwatch.llm.piece_encoding import PieceModel, decode_pieces, encode_piec
 from coderwatch.llm.staging import held_out
 from coderwatch.llm.toxicity import learn_lexicon, score_toxicity
 from coderwatch.llm.url_templates import judge_urls
+from coderwatch.llm.vector_forest import near_duplicate_vectors
 from coderwatch.llm.warc import read_warc, write_warc
 from coderwatch.session import work_dir
 
@@ -95,3 +96,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier place already has."""
     return remove_repeated_runs(_table(spark, data_dir, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group it belongs to."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
