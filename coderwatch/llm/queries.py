@@ -13,6 +13,7 @@ from coderwatch.llm.line_runs import remove_repeated_runs
 from coderwatch.llm.main_text import extract_main_text
 from coderwatch.llm.phrase_index import find_contamination
 from coderwatch.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
+from coderwatch.llm.shingle_join import near_duplicate_texts
 from coderwatch.llm.staging import held_out
 from coderwatch.llm.toxicity import learn_lexicon, score_toxicity
 from coderwatch.llm.url_templates import judge_urls
@@ -101,3 +102,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates and the group it belongs to."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of shingles and the group of near duplicates it belongs to."""
+    return near_duplicate_texts(_table(spark, data_dir, "documents"))
