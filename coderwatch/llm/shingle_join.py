@@ -90,7 +90,8 @@ def _beginnings(docs: DataFrame, size: int, percent: int, common: tuple[np.ndarr
                     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                     often = np.where(known[at] == own, times[at], 0)
                 keep = len(own) + 1 + (-len(own) * percent) // 100  # one more than may be missing in a similar set
-                first.append(own[np.lexsort((own, often))[:keep]] if len(own) else own)
+                often = np.minimum(often, 65535).astype(np.uint16)  # short numbers sort fastest
+                first.append(own[np.argsort(often, kind="stable")[:keep]] if len(own) else own)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(list(map(len, sets)), pa.int64()), pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
                  list_array(np.concatenate(first).view(np.int64), np.array(list(map(len, first))), pa.int64())], names=["doc", "n", "whole", "first"])
@@ -156,8 +157,11 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
     other = apart.select("shingle", F.col("doc").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"))
     rest = apart.join(other, "shingle").where((F.col("doc") < F.col("b")) & (F.col("group") != F.col("group_b"))
                                               & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
-    rest = rest.select(F.col("doc").alias("a"), "b").distinct().join(
-        shared.where("a < b").select("a", "b").distinct(), ["a", "b"], "left_anti")
+    # What two sets share beyond the shorter beginning is at most the rest of that set, so similar sets share enough at their beginnings.
+    rest_of = lambda n: F.ceil(F.col(n) * percent / 100) - 1
+    needed = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - F.greatest(rest_of("n"), rest_of("n_b"))
+    rest = rest.groupBy(F.col("doc").alias("a"), "b", "n", "n_b").count().where(F.col("count") >= needed)
+    rest = rest.select("a", "b").join(shared.where("a < b").select("a", "b").distinct(), ["a", "b"], "left_anti")
     links = stars.unionByName(_similar(rest, sets, rows, size, percent, fragments))
     final = connected_components(links).withColumnRenamed("id", "doc")
     return sets.select("doc", "n").join(final, "doc", "left").select(
