@@ -30,9 +30,7 @@ def spark() -> SparkSession:
     )
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="coderwatch-test-ckpt-", dir="/tmp")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coderwatch-test-ckpt-", dir="/tmp"))
     yield s
 
 
