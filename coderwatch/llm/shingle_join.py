@@ -5,9 +5,10 @@ similar if their beginnings in that order share a shingle, which gives the candi
 To verify them, the order is cut into fragments: the overlap of two documents is counted
 fragment by fragment, in separate tasks, and summed per pair.
 
-A group of copies would have a pair for every two of its members. So each shared shingle
-first links its documents to one of them only. Pairs that this has already connected are
-left out afterwards, all others are compared: no link between groups is lost.
+A group of copies would have a pair for every two of its members. So each document is
+first compared with one other only: among the smallest documents of its shared shingles,
+the one that most of them name. Pairs that this has already connected are left out
+afterwards, all others are compared: no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
     return staged(enough.select("a", "b").unionByName(sized.where("equal").select("a", "b")), "shingle-links")
 
 
-def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, sample_docs: int = 10_000,
+def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, sample_docs: int = 30_000,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``key``, ``n_shingles`` and ``component_id``.
 
@@ -148,7 +149,9 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
     postings = sets.select("doc", F.explode("first").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last").drop("last")
     shared = staged(postings.join(shared, "shingle").select("shingle", "a", F.col("doc").alias("b")), "shingle-postings")
-    stars = _similar(shared.where("a < b").select("a", "b").distinct(), sets, rows, size, percent, fragments)
+    tried = shared.where("a < b").groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
+    tried = staged(tried.select("a", "b"), "shingle-stars")
+    stars = _similar(tried, sets, rows, size, percent, fragments)
 
     groups = connected_components(stars).withColumnRenamed("id", "b")
     grouped = shared.join(groups, "b", "left").select("shingle", F.col("b").alias("doc"), F.coalesce("component", "b").alias("group"))
@@ -161,7 +164,7 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
     rest_of = lambda n: F.ceil(F.col(n) * percent / 100) - 1
     needed = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - F.greatest(rest_of("n"), rest_of("n_b"))
     rest = rest.groupBy(F.col("doc").alias("a"), "b", "n", "n_b").count().where(F.col("count") >= needed)
-    rest = rest.select("a", "b").join(shared.where("a < b").select("a", "b").distinct(), ["a", "b"], "left_anti")
+    rest = rest.select("a", "b").join(tried, ["a", "b"], "left_anti")
     links = stars.unionByName(_similar(rest, sets, rows, size, percent, fragments))
     final = connected_components(links).withColumnRenamed("id", "doc")
     return sets.select("doc", "n").join(final, "doc", "left").select(
