@@ -192,7 +192,7 @@ def entry_method_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per answered physician query."""
-    return queries.query_listing(read_current(spark, data_dir, "query_export"), _facilities(spark, data_dir))
+    return queries.query_listing(read_current(spark, data_dir, "query_export", queries.QUERY_INPUT), _facilities(spark, data_dir))
 
 
 def cdr_qry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +207,7 @@ def fac_qry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_query_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries sent, answered and agreed per physician and quarter."""
-    return queries.provider_query_patterns(read_current(spark, data_dir, "query_export"))
+    return queries.provider_query_patterns(read_current(spark, data_dir, "query_export", queries.QUERY_INPUT))
 
 
 def _query_rate(spark, d, vl):
@@ -318,7 +318,7 @@ def facility_cmi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit ids listed under more than one hub in a period."""
-    return visits.visit_id_collisions(read_current(spark, data_dir, "visit_export"))
+    return visits.visit_id_collisions(read_current(spark, data_dir, "visit_export", ["visit_id"]))
 
 
 def _per_class(spark, d):

@@ -13,6 +13,11 @@ from ..operators.grouping import share_and_deviation
 WITHDRAWN = "Withdrawn/Not Applicable"
 
 
+#: Columns that the query reports read; patient identifiers are not among them.
+QUERY_INPUT = ["query_author_1", "visit_id", "facility_1", "queried_provider", "responding_provider", "provider_response",
+               "soi_rom", "soi_rom_1"]
+
+
 def _query_rows(current: DataFrame) -> DataFrame:
     return current.where(F.coalesce(F.trim("visit_id"), F.lit("")) != "")
 

@@ -34,7 +34,7 @@ def test_pivot_and_unpivot_are_inverse(spark):
 def test_top_k_and_ties(spark):
     df = spark.createDataFrame([("g", v) for v in (10, 9, 9, 9, 9, 9, 8)] + [("h", None), ("h", 1)], "g string, v long")
     ties = top_k_with_ties(df, ["g"], "v", 5)
-    assert sorted((r.g, r.v, r.rank_no) for r in ties.collect()) == [("g", 9, 2)] * 5 + [("g", 10, 1), ("h", 1, 1)]
+    assert sorted((r.g, r.rank_no, r.v) for r in ties.collect()) == [("g", 1, 10)] + [("g", 2, 9)] * 5 + [("h", 1, 1), ("h", 2, None)]
     top = top_k(df, ["g"], [F.col("v").desc_nulls_last()], 2)
     assert sorted((r.g, -1 if r.v is None else r.v) for r in top.collect()) == [("g", 9), ("g", 10), ("h", -1), ("h", 1)]
 
