@@ -90,7 +90,7 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of facility precision and recall from the previous quarter."""
-    return pnr_files.facility_period_comparison(fac_pnr(spark, data_dir))
+    return pnr_files.facility_period_comparison(pnr_consolidated(spark, data_dir))
 
 
 def recurring_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,7 +482,7 @@ def history_merge(spark: SparkSession, data_dir: str, history_dir: str | None =
     periods = _ordered_periods(rates)
     reruns = [p for p in periods if p in ("2018.2", "2018.4")]
     for p in periods + reruns:
-        store.write(rates.where(F.col("period") == p), mode=mode)
+        store.write(rates.where(F.col("period") == p), mode=mode, periods=[p])
     return store.read()
 
 
@@ -502,30 +502,28 @@ def history_retention(spark: SparkSession, data_dir: str, keep_thru: str = "2018
 
 # --- streaming ------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+def _stream(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Take in the table's files that have not been read yet; returns the folder of arrived rows."""
+    from .sources.tables import table_path
+    from .streaming.ingest import start_ingest
+
     base = work_dir(spark, "streams", _dir_key(data_dir), table)
-    return f"{base}/current_by_hub", f"{base}/current_by_hub_checkpoint"
+    start_ingest(spark, table_path(data_dir, table), table, f"{base}/arrived", f"{base}/arrived_checkpoint").awaitTermination()
+    return f"{base}/arrived"
 
 
 def streaming_cdr_pnr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the precision exports into a maintained current-rows table, then report coder precision on it."""
-    from .sources.tables import table_path
-    from .streaming.ingest import current_table, start_current_table
+    """Stream the precision exports into an append-only table, then report coder precision on its current rows."""
+    from .streaming.ingest import coder_pnr_view
 
-    store, ckpt = _stream_dirs(spark, data_dir, "pnr_export")
-    start_current_table(spark, table_path(data_dir, "pnr_export"), "pnr_export", store, ckpt).awaitTermination()
-    cons = pnr.consolidate_pnr(current_table(spark, store, "pnr_export"))
-    return pnr.coder_pnr(cons, pnr.lead_facility(cons, _facilities(spark, data_dir)))
+    return coder_pnr_view(spark, _stream(spark, data_dir, "pnr_export"), _facilities(spark, data_dir))
 
 
 def streaming_code_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the suggested-code listing into a maintained current-rows table, then count codes per visit."""
-    from .sources.tables import table_path
-    from .streaming.ingest import current_table, start_current_table
+    """Stream the suggested-code listing into an append-only table, then count codes per visit on its current rows."""
+    from .streaming.ingest import code_listing_view
 
-    store, ckpt = _stream_dirs(spark, data_dir, "code_listing")
-    start_current_table(spark, table_path(data_dir, "code_listing"), "code_listing", store, ckpt).awaitTermination()
-    return listing.codes_per_visit(listing.suggested_code_listing(current_table(spark, store, "code_listing")))
+    return code_listing_view(spark, _stream(spark, data_dir, "code_listing"))
 
 
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,44 +18,18 @@ cons AS (
     FROM cur_pnr
     WHERE trim(reviewer) IS DISTINCT FROM 'Grand Totals'
 ),
-det AS (SELECT * FROM cons WHERE facility <> 'Total'),
-fac_base AS (
-    SELECT d.*, f.fac, f.grp, f.vol_pctle_2018 FROM det d LEFT JOIN facilities f ON d.facility = f.facility
-),
-fac_pnr_rows AS (
-SELECT DISTINCT k.period, k.facility, k.hub, k.ip_op, k.dx_px, k.fac, k.grp, k.vol_pctle_2018,
-    fs.fa::BIGINT AS fac_accepted, fs.fsg::BIGINT AS fac_suggested, fs.fc::BIGINT AS fac_coded,
-    fs.fp AS fac_precision, fs.fr AS fac_recall, hs.hp AS hub_precision, hs.hr AS hub_recall,
-    max(k.precision) OVER wf AS prcn_max_fac, stddev_samp(k.precision) OVER wf AS prcn_sd_fac,
-    max(k.recall) OVER wf AS rcl_max_fac, stddev_samp(k.recall) OVER wf AS rcl_sd_fac,
-    max(k.precision) OVER wh AS prcn_max_hub, stddev_samp(k.precision) OVER wh AS prcn_sd_hub,
-    max(k.recall) OVER wh AS rcl_max_hub, stddev_samp(k.recall) OVER wh AS rcl_sd_hub,
-    max(k.precision) OVER ws AS prcn_max_size, stddev_samp(k.precision) OVER ws AS prcn_sd_size,
-    max(k.recall) OVER ws AS rcl_max_size, stddev_samp(k.recall) OVER ws AS rcl_sd_size,
-    max(k.precision) OVER wg AS prcn_max_grp, stddev_samp(k.precision) OVER wg AS prcn_sd_grp,
-    max(k.recall) OVER wg AS rcl_max_grp, stddev_samp(k.recall) OVER wg AS rcl_sd_grp,
-    avg(k.precision) OVER wa AS prcn_mean_all, max(fs.fp) OVER wa AS prcn_max_all, stddev_samp(fs.fp) OVER wa AS prcn_sd_all,
-    avg(fs.fr) OVER wa AS rcl_mean_all, max(fs.fr) OVER wa AS rcl_max_all, stddev_samp(fs.fr) OVER wa AS rcl_sd_all
-FROM (SELECT * FROM fac_base WHERE all_suggested > 100) k
-JOIN (
-    SELECT period, ip_op, dx_px, facility, sum(accepted) AS fa, sum(all_suggested) AS fsg, sum(all_coded) AS fc,
-        (sum(accepted))::DOUBLE / NULLIF(sum(all_suggested), 0) AS fp, (sum(accepted))::DOUBLE / NULLIF(sum(all_coded), 0) AS fr
-    FROM fac_base GROUP BY period, ip_op, dx_px, facility
-) fs ON k.period = fs.period AND k.ip_op = fs.ip_op AND k.dx_px = fs.dx_px AND k.facility = fs.facility
-JOIN (
-    SELECT period, ip_op, dx_px, hub,
-        (sum(accepted))::DOUBLE / NULLIF(sum(all_suggested), 0) AS hp, (sum(accepted))::DOUBLE / NULLIF(sum(all_coded), 0) AS hr
-    FROM fac_base GROUP BY period, ip_op, dx_px, hub
-) hs ON k.period = hs.period AND k.ip_op = hs.ip_op AND k.dx_px = hs.dx_px AND k.hub = hs.hub
-WINDOW wf AS (PARTITION BY k.period, k.ip_op, k.dx_px, k.facility),
-       wh AS (PARTITION BY k.period, k.ip_op, k.dx_px, k.hub),
-       ws AS (PARTITION BY k.period, k.ip_op, k.dx_px, k.vol_pctle_2018),
-       wg AS (PARTITION BY k.period, k.ip_op, k.dx_px, k.grp),
-       wa AS (PARTITION BY k.period, k.ip_op, k.dx_px)
+rates AS (
+    SELECT period, facility, hub, ip_op, dx_px,
+        sum(accepted)::DOUBLE / NULLIF(sum(all_suggested), 0) AS precision,
+        sum(accepted)::DOUBLE / NULLIF(sum(all_coded), 0) AS recall
+    FROM cons WHERE facility <> 'Total'
+    GROUP BY ALL
 )
-SELECT c.period, c.facility, c.hub, c.ip_op, c.dx_px, c.fac_precision AS precision, p.fac_precision AS prev_precision,
-    c.fac_precision - p.fac_precision AS precision_change, c.fac_recall AS recall, p.fac_recall AS prev_recall,
-    c.fac_recall - p.fac_recall AS recall_change
-FROM (SELECT DISTINCT period, facility, hub, ip_op, dx_px, fac_precision, fac_recall FROM fac_pnr_rows) c
-LEFT JOIN (SELECT DISTINCT period, facility, hub, ip_op, dx_px, fac_precision, fac_recall FROM fac_pnr_rows) p
-    ON p.period = CASE WHEN split_part(c.period, '.', 2) = '1' THEN (split_part(c.period, '.', 1)::INTEGER - 1)::VARCHAR || '.4' ELSE split_part(c.period, '.', 1) || '.' || (split_part(c.period, '.', 2)::INTEGER - 1)::VARCHAR END AND c.facility = p.facility AND c.hub = p.hub AND c.ip_op = p.ip_op AND c.dx_px = p.dx_px
+SELECT c.period, c.facility, c.hub, c.ip_op, c.dx_px, c.precision, p.precision AS prev_precision,
+    c.precision - p.precision AS precision_change, c.recall, p.recall AS prev_recall,
+    c.recall - p.recall AS recall_change
+FROM rates c
+LEFT JOIN rates p
+    ON p.period = CASE WHEN split_part(c.period, '.', 2) = '1' THEN (split_part(c.period, '.', 1)::INTEGER - 1)::VARCHAR || '.4' ELSE split_part(c.period, '.', 1) || '.' || (split_part(c.period, '.', 2)::INTEGER - 1)::VARCHAR END
+    AND c.facility = p.facility AND c.hub IS NOT DISTINCT FROM p.hub
+    AND c.ip_op IS NOT DISTINCT FROM p.ip_op AND c.dx_px IS NOT DISTINCT FROM p.dx_px

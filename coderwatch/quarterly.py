@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import jobs
+from .operators.profile import profile_numbers
 from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, severity, visits
 from .session import work_dir
 from .sources import delivery, landing
@@ -43,9 +44,8 @@ def report_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     manifest = None
     for name, job in CSV_REPORTS.items():
         df = _only(job(spark, data_dir), periods)
-        write_report_csv(df, f"{out}/{name}")
+        write_report_csv(df, f"{out}/{name}", periods or ())
         counts = _only(written_counts(spark, f"{out}/{name}", df.schema, name), periods)
-        counts = counts.join(df.select("period").distinct(), on="period", how="left_semi")
         manifest = counts if manifest is None else manifest.unionByName(counts)
     return manifest
 
@@ -103,6 +103,18 @@ class StagedInputs:
         return self.staged("apr_visits",
                            lambda: visits.apr_visits(visits.drg_long(self.visits), self.lookup("apr_weights")))
 
+    @property
+    def severity(self) -> DataFrame:
+        return self.staged("severity_per_class", lambda: severity.per_class_from(self.apr, self.visits))
+
+    @property
+    def coder_rates(self) -> DataFrame:
+        return self.staged("cdr_pnr", lambda: pnr.coder_pnr(self.consolidated, self.lead))
+
+    @property
+    def facility_rates(self) -> DataFrame:
+        return self.staged("fac_pnr", lambda: pnr.facility_pnr(self.consolidated, self.lookup("facilities")))
+
     @property
     def queries(self) -> DataFrame:
         return self.staged("query_listing",
@@ -116,9 +128,9 @@ class StagedInputs:
 # How each history report is built from the staged inputs of a run.
 RUN_REPORTS: dict[str, Callable[[StagedInputs], DataFrame]] = {
     "pnr_consolidated": lambda s: s.consolidated,
-    "fac_pnr": lambda s: pnr.facility_pnr(s.consolidated, s.lookup("facilities")),
+    "fac_pnr": lambda s: s.facility_rates,
     "cdr_fac": lambda s: s.lead,
-    "cdr_pnr": lambda s: pnr.coder_pnr(s.consolidated, s.lead),
+    "cdr_pnr": lambda s: s.coder_rates,
     "cdr_qry": lambda s: queries.coder_queries(s.queries),
     "fac_qry": lambda s: queries.facility_queries(s.queries),
     "query_listing": lambda s: s.queries,
@@ -131,24 +143,35 @@ RUN_REPORTS: dict[str, Callable[[StagedInputs], DataFrame]] = {
     "fac_entry": lambda s: entry.facility_entry(s.table("entry_cells"), s.lookup("facilities")),
     "cdr_hac": lambda s: hac.coder_hac(s.table("hac_export"), s.lead),
     "visit_listing": lambda s: s.visits,
-    "cdr_drg_apr_war": lambda s: severity.coder_war(severity.per_class_from(s.apr, s.visits), s.lead),
+    "cdr_drg_apr_war": lambda s: severity.coder_war(s.severity, s.lead),
+    "cdr_drg_apr_avg": lambda s: severity.coder_severity_avg(s.severity),
+    "cdr_drg_apr_slg": lambda s: severity.coder_slugging(s.severity),
+    "cdr_drg_apr_stats": lambda s: severity.coder_severity_stats(s.severity, s.lead),
+    "cdr_drg_ms": lambda s: visits.coder_ms_drg(s.visits, visits.ms_visits(visits.drg_long(s.visits))),
     "cdr_cmi_fc": lambda s: cmi.case_mix_by_class(s.table("cmi_export")),
     "cdr_cmi": lambda s: cmi.case_mix(cmi.case_mix_by_class(s.table("cmi_export"))),
     "cdr_prod": lambda s: prod.coder_productivity(s.table("prod_export")),
     "suggested_code_listing": lambda s: s.suggestions,
+    "cdr_acct_rej": lambda s: listing.codes_per_visit(s.suggestions),
     "export_validation": lambda s: pnr_files.export_validation(s.table("pnr_export")),
     "period_profile": lambda s: pnr_files.period_profile(s.table("pnr_export")),
+    "cdr_pnr_profile": lambda s: profile_numbers(
+        s.coder_rates, ["period"], ("accepted", "all_suggested", "all_coded", "precision", "recall")),
+    "fac_pnr_profile": lambda s: profile_numbers(
+        s.facility_rates, ["period"], ("fac_accepted", "fac_suggested", "fac_coded", "fac_precision", "fac_recall")),
 }
 
 
 def quarterly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         periods: Sequence[str] | None = None, on_missing: str = "halt") -> DataFrame:
+                         periods: Sequence[str] | None = None, on_missing: str = "halt",
+                         keep_thru: str | None = None) -> DataFrame:
     """Run every report block for ``periods`` (all by default) and store them in the history.
 
     ``on_missing='halt'`` stops before any write when an expected file is missing;
     ``'report'`` continues and lists the missing files in the returned manifest.
     The exports are landed once (current rows only), shared inputs are staged once,
-    and each report's periods replace the same periods of its history. The
+    and each report replaces the run's periods in its history, those without rows
+    included. With ``keep_thru`` the histories let go of earlier periods. The
     manifest has one row per report and period with the rows stored.
     """
     out = (out_dir or work_dir(spark, "quarterly", jobs._dir_key(data_dir))).rstrip("/")
@@ -157,6 +180,7 @@ def quarterly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None
         delivery.require_complete(missing)
     landed = f"{out}/landed"
     landing.land_current_exports(spark, data_dir, landed)
+    covered = periods if periods is not None else landing.landed_periods(spark, landed)
     staged = StagedInputs(spark, landed, f"{out}/stage", periods)
     manifest = missing.groupBy("period").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
         F.lit("missing_files").alias("report"), "period", "n_rows"
@@ -164,8 +188,10 @@ def quarterly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None
     for name, build in RUN_REPORTS.items():
         df = build(staged)
         store = HistoryStore(spark, f"{out}/history/{name}", df.schema)
-        store.write(df)
-        stored = _only(store.read(), periods).join(df.select("period").distinct(), on="period", how="left_semi")
+        store.write(df, periods=covered)
+        if keep_thru is not None:
+            store.trim(keep_thru)
+        stored = store.read().where(F.col("period").isin(*covered))
         counts = stored.groupBy("period").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "period", "n_rows"
         )

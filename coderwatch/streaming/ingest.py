@@ -1,19 +1,12 @@
 """Streaming ingestion of export rows, and reports kept current over what has arrived.
 
 Export files arrive in any order and batch size; a later export of the same path
-replaces the earlier one, and a file's rows may be split across batches. Two
-ways are offered:
-
-* ``start_current_table`` folds each micro-batch into a table that holds only
-  current rows (latest export per path, repeats once), rewriting just the periods
-  the batch touches; the rule is idempotent, so replaying a batch after a restart
-  changes nothing, and the checkpoint records which files were taken.
-* ``start_ingest`` appends every arrived row to a Parquet file sink, whose commit
-  log and checkpoint make it exactly-once; the views apply the current-row rule
-  when read.
-
-Either way, after the whole input the reports equal the batch reports, and a stop
-and restart at any point neither loses nor doubles a row.
+replaces the earlier one, and a file's rows may be split across batches. Every arrived
+row is appended to a Parquet file sink, whose commit log and checkpoint make it
+exactly-once; stored rows are never rewritten. The views apply the current-row rule when
+read, so after the whole input the reports equal the batch reports, and a stop and
+restart at any point neither loses nor doubles a row. Patient names and record numbers
+are dropped before anything is written.
 """
 
 from __future__ import annotations
@@ -25,6 +18,8 @@ from ..plans import listing, pnr
 from ..sources.schemas import ddl
 from ..sources.tables import current_rows, latest_export
 
+PATIENT_COLUMNS = ("mrn", "patient_name")
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -47,7 +42,7 @@ def start_ingest(spark: SparkSession, source: str, table: str, sink: str, checkp
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source = folder
-    rows = reader.parquet(source)
+    rows = reader.parquet(source).drop(*PATIENT_COLUMNS)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("period")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(sink)
@@ -55,7 +50,7 @@ def start_ingest(spark: SparkSession, source: str, table: str, sink: str, checkp
 
 def arrived_rows(spark: SparkSession, sink: str, table: str) -> DataFrame:
     """Rows committed to the sink so far (files of failed batches are ignored via the sink's log)."""
-    return spark.read.schema(ddl(table)).parquet(sink)
+    return spark.read.schema(ddl(table)).parquet(sink).drop(*PATIENT_COLUMNS)
 
 
 def coder_pnr_view(spark: SparkSession, sink: str, facilities: DataFrame) -> DataFrame:
@@ -68,56 +63,3 @@ def code_listing_view(spark: SparkSession, sink: str) -> DataFrame:
     """Suggested-code rows with codes per visit over the arrived listing exports."""
     latest = latest_export(arrived_rows(spark, sink, "code_listing"))
     return listing.codes_per_visit(listing.suggested_code_listing(latest))
-
-
-def _current_upsert(spark: SparkSession, store: str, table: str):
-    """foreachBatch function folding a micro-batch into the current-rows table at ``store``.
-
-    The store is partitioned by (period, hub): a file belongs to one hub and
-    quarter, so only the hub-quarters the batch touches are read back, unioned
-    with the batch and reduced by the current-row rule (latest export per path,
-    repeats once). The result is staged through a reliable checkpoint and
-    replaces exactly those partitions. Data sets grow by adding hubs, so the
-    rewritten volume per batch stays bounded. The rule is idempotent, so a batch
-    replayed after a restart leaves the store as it was.
-    """
-    from ..sources.history import _exists
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("period", "hub").distinct()
-        if not touched.take(1):
-            return
-        rows = batch
-        if _exists(spark, store):
-            stored = spark.read.schema(ddl(table)).parquet(store).join(touched, on=["period", "hub"], how="left_semi")
-            rows = stored.unionByName(batch)
-        merged = current_rows(rows).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period", "hub").parquet(store))
-
-    return upsert
-
-
-def start_current_table(spark: SparkSession, source: str, table: str, store: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream export files into a table that always holds only current rows, partitioned by period."""
-    reader = spark.readStream.schema(ddl(table))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, source):
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
-    writer = reader.parquet(source).writeStream.foreachBatch(_current_upsert(spark, store, table))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_table(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """The maintained current rows (already one per path and line of each file's latest export)."""
-    from ..sources.history import _exists
-
-    if not _exists(spark, store):
-        return spark.createDataFrame([], ddl(table))
-    return spark.read.schema(ddl(table)).parquet(store)

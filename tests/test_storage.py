@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from coderwatch.plans import code_pnr, listing
@@ -55,6 +56,27 @@ def test_history_periods_stay_text(spark, scratch):
     assert [r[0] for r in rows(store.read(keep_thru="2018.4"))] == ["2018.10", "2018.4"]
 
 
+def test_history_loses_covered_periods_without_rows(spark, scratch):
+    store = HistoryStore(spark, f"{scratch}/h", spark.createDataFrame([], SCHEMA).schema)
+    store.write(spark.createDataFrame([("2018.1", "a", 1), ("2018.2", "b", 2), ("2018.3", "c", 3)], SCHEMA))
+    store.write(spark.createDataFrame([("2018.1", "a", 4)], SCHEMA), periods=["2018.1", "2018.2"])
+    assert rows(store.read()) == [("2018.1", "a", 4), ("2018.3", "c", 3)]
+    store.trim("2018.2")
+    assert rows(store.read()) == [("2018.3", "c", 3)]
+
+
+@pytest.mark.parametrize("mode", ["replace", "merge"])
+def test_history_write_stopped_before_its_end_changes_nothing(spark, scratch, mode):
+    store = HistoryStore(spark, f"{scratch}/h", spark.createDataFrame([], SCHEMA).schema)
+    store.write(spark.createDataFrame([("2018.1", "a", 1), ("2018.2", "b", 2)], SCHEMA))
+    # what a stopped write leaves: rows of a run that no entry names
+    spark.createDataFrame([("2018.1", "a", 9)], SCHEMA).write.partitionBy("period").parquet(f"{scratch}/h/rows/run=stopped")
+    assert rows(store.read()) == [("2018.1", "a", 1), ("2018.2", "b", 2)]
+    store.write(spark.createDataFrame([("2018.1", "a", 9)], SCHEMA), mode=mode)
+    kept = [("2018.1", "a", 1)] if mode == "merge" else []
+    assert rows(store.read()) == [*kept, ("2018.1", "a", 9), ("2018.2", "b", 2)]
+
+
 def test_landing_is_idempotent_and_keeps_current_rows(spark, sf0001, scratch):
     out = f"{scratch}/landed"
     m1 = land_current_exports(spark, sf0001, out)
@@ -87,7 +109,7 @@ def test_csv_folders_per_period_and_hub_and_rewrite(spark, scratch):
     assert os.path.isdir(f"{path}/period=2018.1/hub=2")
     write_report_csv(df.where(F.col("period") == "2018.1").where(F.col("hub") == 1), path)
     counts = sorted((r.period, r.hub, r.n_rows) for r in written_counts(spark, path, df.schema, "x").collect())
-    assert counts == [("2018.1", 1, 1), ("2018.1", 2, 1), ("2018.2", 1, 1)]
+    assert counts == [("2018.1", 1, 1), ("2018.2", 1, 1)]
     first = glob.glob(f"{path}/period=2018.2/hub=1/*.csv")[0]
     assert open(first).readline().strip() == "coder_id,v"
 
@@ -146,9 +168,9 @@ def test_quarterly_run_stores_each_report_like_its_job(spark, sf0001, scratch):
     out = f"{scratch}/run"
     manifest = quarterly_report_run(spark, sf0001, out_dir=out, periods=["2018.2"], on_missing="report")
     got = {(r.report, r.period): r.n_rows for r in manifest.collect()}
-    for name in ("cdr_pnr", "cdr_drg_apr_war", "suggested_code_listing", "fac_entry"):
-        stored = spark.read.schema(getattr(jobs, name)(spark, sf0001).schema).parquet(f"{out}/history/{name}")
+    for name in ("cdr_pnr", "cdr_drg_apr_war", "cdr_drg_apr_stats", "cdr_drg_ms", "cdr_acct_rej", "suggested_code_listing", "fac_entry"):
+        stored = HistoryStore(spark, f"{out}/history/{name}", getattr(jobs, name)(spark, sf0001).schema).read()
         expect = getattr(jobs, name)(spark, sf0001).where(F.col("period") == "2018.2")
-        assert sorted(map(tuple, stored.select(*expect.columns).collect())) == sorted(map(tuple, expect.collect()))
+        assert sorted(map(tuple, stored.select(*expect.columns).collect()), key=repr) == sorted(map(tuple, expect.collect()), key=repr)
         assert got[(name, "2018.2")] == expect.count()
     assert {r for r, _ in got} >= set(RUN_REPORTS)

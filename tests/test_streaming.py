@@ -67,22 +67,8 @@ def test_listing_stream_carries_labels_across_batches(spark, sf0001, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
 
 
-def test_current_table_stream_with_restart_equals_batch(spark, sf0001, scratch):
-    from coderwatch.streaming.ingest import current_table, start_current_table
-
-    raw = read_table(spark, sf0001, "pnr_export")
-    staged = f"{scratch}/staged"
-    split_into_files(raw, staged, 4)
+def test_listing_stream_stores_no_patient_columns(spark, sf0001, scratch):
     src = f"{scratch}/incoming"
-    os.makedirs(src)
-    store, ckpt = f"{scratch}/current", f"{scratch}/ckpt"
-    for i in (3, 1):
-        os.rename(f"{staged}/part{i}.parquet", f"{src}/part{i}.parquet")
-    start_current_table(spark, src, "pnr_export", store, ckpt, max_files_per_trigger=1).awaitTermination()
-    for i in (0, 2):
-        os.rename(f"{staged}/part{i}.parquet", f"{src}/part{i}.parquet")
-    start_current_table(spark, src, "pnr_export", store, ckpt, max_files_per_trigger=1).awaitTermination()
-    start_current_table(spark, src, "pnr_export", store, ckpt).awaitTermination()
-    got = current_table(spark, store, "pnr_export")
-    expect = read_current(spark, sf0001, "pnr_export")
-    assert sorted(map(tuple, got.select(*expect.columns).collect())) == sorted(map(tuple, expect.collect()))
+    split_into_files(read_table(spark, sf0001, "code_listing"), src, 1)
+    run_stream(spark, src, "code_listing", f"{scratch}/sink", f"{scratch}/ckpt")
+    assert not {"patient_name", "mrn"} & set(spark.read.parquet(f"{scratch}/sink").columns)
