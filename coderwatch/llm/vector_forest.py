@@ -114,18 +114,24 @@ def _compare_leaf(table: pa.Table, least: float) -> pa.Table:
     table = table.combine_chunks()
     name, ids = table["leaf"][0].as_py(), table["id"].to_numpy()
     x, weight = _matrix(table["unit"].combine_chunks(), len(ids)), table["n"].to_numpy()
-    codes = {v: i for i, v in enumerate(sorted({v for own in table["leaves"].to_pylist() for v in own}))}
-    lists = table["leaves"].to_pylist()
-    earlier = np.zeros((len(ids), max(1, codes[name])), np.float32)  # the leaves before this one that a vector is in
-    for i, own in enumerate(lists):
-        earlier[i, [codes[v] for v in own if v < name]] = 1
+    lists = table["leaves"].combine_chunks()
+    coded = lists.flatten().dictionary_encode()
+    before = np.array([v < name for v in coded.dictionary.to_pylist()])
+    code, row = coded.indices.to_numpy(), np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+    earlier = np.zeros((len(ids), len(before)), np.float32)  # the leaves before this one that a vector is in
+    earlier[row[before[code]], code[before[code]]] = 1
+    earlier = earlier[:, before]
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     pairs = []
     for start in range(0, len(ids), 512):
         near = x[start : start + 512] @ x.T >= least
         near[np.arange(near.shape[0]), start + np.arange(near.shape[0])] = False
-        pairs.append(np.argwhere(near) + [start, 0])
-        links[start : start + 512] = ((near & (earlier[start : start + 512] @ earlier.T == 0)) * weight).sum(1)
+        own, others = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        near = near[np.ix_(own, others)]  # most vectors of a leaf have no link
+        at = np.nonzero(near)
+        own = own + start
+        pairs.append(np.column_stack([own[at[0]], others[at[1]]]))
+        links[own] = ((near & (earlier[own] @ earlier[others].T == 0)) * weight[others]).sum(1)
     pair = np.concatenate(pairs)
     while len(pair):
         lower = root.copy()
@@ -163,6 +169,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, trees: int =
     distinct = staged(usable.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("root").alias("root"),
                                                  F.first(unit).alias("unit")), "vectors")
     placed = staged(forest_leaves(distinct, trees, leaf, overlap, sample_rows), "leaves")
+    # trees that leave a root whole all hold the same leaf: it is compared once
+    whole = F.filter("leaves", lambda v: v.endswith(":"))
+    placed = placed.withColumn("leaves", F.concat(F.array_except("leaves", whole), F.slice(whole, 1, 1)))
     members = distinct.join(placed, "id").select("id", "n", "unit", "leaves", F.explode("leaves").alias("leaf"))
     found = staged(members.groupBy("leaf").applyInArrow(lambda t: _compare_leaf(t, least), "id long, other long, links long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
