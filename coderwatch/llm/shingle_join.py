@@ -72,10 +72,10 @@ def _common_shingles(docs: DataFrame, size: int, sample_docs: int) -> tuple[np.n
             found, n = np.unique(np.concatenate(sets), return_counts=True)
             yield pa.record_batch({"shingle": found.view(np.int64), "n": n})
 
-    counts = sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
-    found = counts["shingle"].to_numpy(np.int64).view(np.uint64)
+    counts = sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    found = counts["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(found)
-    return found[order], counts["n"].to_numpy(np.int64)[order]
+    return found[order], counts["n"].to_numpy()[order]
 
 
 def _beginnings(docs: DataFrame, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
