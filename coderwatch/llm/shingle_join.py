@@ -62,37 +62,40 @@ def _each_set(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa
         yield part.column("doc"), [shingles(t, size, hashes) for t in part.column("text").to_pylist()]
 
 
-def _common_shingles(docs: DataFrame, size: int, sample_docs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles found more than once in about ``sample_docs`` documents, and how often. They only set the order."""
-    total = docs.count()
-    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(1_000_000)) < min(1.0, sample_docs / max(total, 1)) * 1_000_000)
+def _frequency_levels(docs: DataFrame, size: int, bits: int) -> np.ndarray:
+    """How common shingles are in all documents: a level for each value of their first ``bits`` hash bits.
+
+    A level rises by eight when the count doubles. Shingles that share a slot share its
+    level. The levels only set the order, and their number does not grow with the documents.
+    """
+    slots = 1 << bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(slots, np.int64)
         for _, sets in _each_set(batches, size):
-            found, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.record_batch({"shingle": found.view(np.int64), "n": n})
+            counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - bits)).view(np.int64), minlength=slots)
+        used = np.flatnonzero(counts)
+        for at in range(0, len(used), 100_000):
+            part = used[at : at + 100_000]
+            yield pa.record_batch({"slot": part.astype(np.int32), "n": counts[part]})
 
-    counts = sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-    found = counts["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(found)
-    return found[order], counts["n"].to_numpy()[order]
+    total = docs.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = total.select("slot", F.least(F.lit(255), F.round(F.log2("n") * 8)).cast("short").alias("level")).toArrow()
+    levels = np.zeros(slots, np.uint8)
+    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
+    return levels
 
 
-def _beginnings(docs: DataFrame, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _beginnings(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per document its number of shingles, a hash of the whole set, and the first shingles in the global order."""
-    known, times = common
+    shift = np.uint64(65 - len(levels).bit_length())
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _each_set(batches, size):
             first = []
             for own in sets:
-                often = np.zeros(len(own), np.int64)
-                if len(known) and len(own):
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    often = np.where(known[at] == own, times[at], 0)
                 keep = len(own) + 1 + (-len(own) * percent) // 100  # one more than may be missing in a similar set
-                often = np.minimum(often, 65535).astype(np.uint16)  # short numbers sort fastest
-                first.append(own[np.argsort(often, kind="stable")[:keep]] if len(own) else own)
+                first.append(own[np.argsort(levels[own >> shift], kind="stable")[:keep]] if len(own) else own)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(list(map(len, sets)), pa.int64()), pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
                  list_array(np.concatenate(first).view(np.int64), np.array(list(map(len, first))), pa.int64())], names=["doc", "n", "whole", "first"])
@@ -133,7 +136,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
     return staged(enough.select("a", "b").unionByName(sized.where("equal").select("a", "b")), "shingle-links")
 
 
-def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, sample_docs: int = 30_000,
+def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, level_bits: int = 23,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``key``, ``n_shingles`` and ``component_id``.
 
@@ -145,7 +148,7 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
     numbers, each in one row.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = staged(_beginnings(rows, size, percent, _common_shingles(rows, size, sample_docs)), "shingle-sets")
+    sets = staged(_beginnings(rows, size, percent, _frequency_levels(rows, size, level_bits)), "shingle-sets")
     postings = sets.select("doc", F.explode("first").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last").drop("last")
     shared = staged(postings.join(shared, "shingle").select("shingle", "a", F.col("doc").alias("b")), "shingle-postings")
