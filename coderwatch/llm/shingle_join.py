@@ -7,8 +7,9 @@ fragment by fragment, in separate tasks, and summed per pair.
 
 A group of copies would have a pair for every two of its members. So each document is
 first compared with one other only: among the smallest documents of its shared shingles,
-the one that most of them name. Pairs that this has already connected are left out
-afterwards, all others are compared: no link between groups is lost.
+the one that most of them name. Documents that this leaves apart are compared with one
+other again, now chosen at random for each shingle. Pairs that are connected by then are
+left out, all others are compared: no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -68,22 +69,29 @@ def _frequency_levels(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     A level rises by eight when the count doubles. Shingles that share a slot share its
     level. The levels only set the order, and their number does not grow with the documents.
     """
-    slots = 1 << bits
+    slots, width = 1 << bits, 1 << min(bits, 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.int64)
+        counts = np.zeros(slots, np.int32)
         for _, sets in _each_set(batches, size):
-            counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - bits)).view(np.int64), minlength=slots)
-        used = np.flatnonzero(counts)
-        for at in range(0, len(used), 100_000):
-            part = used[at : at + 100_000]
-            yield pa.record_batch({"slot": part.astype(np.int32), "n": counts[part]})
-
-    total = docs.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = total.select("slot", F.least(F.lit(255), F.round(F.log2("n") * 8)).cast("short").alias("level")).toArrow()
-    levels = np.zeros(slots, np.uint8)
-    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
-    return levels
+            counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - bits)).view(np.int64), minlength=slots).astype(np.int32)
+        for at, part in enumerate(np.minimum(counts, 65535).astype(np.uint16).reshape(-1, width)):
+            yield pa.record_batch({"part": pa.array([at], pa.int32()), "counts": pa.array([part.tobytes()], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                total[at] = total.get(at, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64)
+        for at, counts in total.items():
+            level = np.minimum(np.log2(np.maximum(counts, 1)) * 8, 255).astype(np.uint8)
+            yield pa.record_batch({"part": pa.array([at], pa.int32()), "levels": pa.array([level.tobytes()], pa.binary())})
+
+    found = docs.mapInArrow(count, "part int, counts binary").repartition("part").mapInArrow(add, "part int, levels binary").toArrow()
+    levels = np.zeros((slots // width, width), np.uint8)
+    for at, level in zip(found["part"].to_pylist(), found["levels"].to_pylist()):
+        levels[at] = np.frombuffer(level, np.uint8)
+    return levels.ravel()
 
 
 def _beginnings(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
@@ -136,7 +144,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
     return staged(enough.select("a", "b").unionByName(sized.where("equal").select("a", "b")), "shingle-links")
 
 
-def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, level_bits: int = 23,
+def _apart(shared: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The postings of those shingles whose documents the links leave in several groups."""
+    groups = connected_components(links).withColumnRenamed("id", "b")
+    grouped = shared.join(groups, "b", "left").select("shingle", F.col("b").alias("doc"), F.coalesce("component", "b").alias("group"))
+    several = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
+    return staged(grouped.join(several, "shingle").join(sets.select("doc", "n"), "doc"), "shingle-apart")
+
+
+def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, level_bits: int = 22, rounds: int = 3,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``key``, ``n_shingles`` and ``component_id``.
 
@@ -149,17 +165,23 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sets = staged(_beginnings(rows, size, percent, _frequency_levels(rows, size, level_bits)), "shingle-sets")
-    postings = sets.select("doc", F.explode("first").alias("shingle"))
+    postings = sets.select("doc", F.explode("first").alias("shingle")).repartition("shingle")  # one shuffle for the groups and the join
     shared = postings.groupBy("shingle").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last").drop("last")
     shared = staged(postings.join(shared, "shingle").select("shingle", "a", F.col("doc").alias("b")), "shingle-postings")
     tried = shared.where("a < b").groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
     tried = staged(tried.select("a", "b"), "shingle-stars")
-    stars = _similar(tried, sets, rows, size, percent, fragments)
+    links = _similar(tried, sets, rows, size, percent, fragments)
+    apart = _apart(shared, links, sets)
+    for turn in range(1, rounds):
+        leaders = apart.groupBy("shingle").agg(F.min_by(F.struct("doc", "group"), F.xxhash64("doc", F.lit(turn))).alias("leader"))
+        named = apart.join(leaders, "shingle").where("group <> leader.group").groupBy("doc", F.col("leader.doc").alias("other")).count()
+        named = named.groupBy("doc").agg(F.max_by("other", F.struct("count", -F.col("other"))).alias("other"))
+        named = named.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+        named = staged(named.join(tried, ["a", "b"], "left_anti"), "shingle-stars")
+        links = links.unionByName(_similar(named, sets, rows, size, percent, fragments))
+        tried = tried.unionByName(named)
+        apart = _apart(shared, links, sets)
 
-    groups = connected_components(stars).withColumnRenamed("id", "b")
-    grouped = shared.join(groups, "b", "left").select("shingle", F.col("b").alias("doc"), F.coalesce("component", "b").alias("group"))
-    several = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    apart = staged(grouped.join(several, "shingle").join(sets.select("doc", "n"), "doc"), "shingle-apart")
     other = apart.select("shingle", F.col("doc").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"))
     rest = apart.join(other, "shingle").where((F.col("doc") < F.col("b")) & (F.col("group") != F.col("group_b"))
                                               & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
@@ -168,7 +190,7 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
     needed = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - F.greatest(rest_of("n"), rest_of("n_b"))
     rest = rest.groupBy(F.col("doc").alias("a"), "b", "n", "n_b").count().where(F.col("count") >= needed)
     rest = rest.select("a", "b").join(tried, ["a", "b"], "left_anti")
-    links = stars.unionByName(_similar(rest, sets, rows, size, percent, fragments))
+    links = links.unionByName(_similar(rest, sets, rows, size, percent, fragments))
     final = connected_components(links).withColumnRenamed("id", "doc")
     return sets.select("doc", "n").join(final, "doc", "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
