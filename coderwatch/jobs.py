@@ -14,11 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, scorecards, severity, visits
+from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, scorecards, severity, trends, visits
 from .session import work_dir
 from .sources import delivery, landing
 from .sources.history import HistoryStore, with_retention
-from .sources.tables import read_current, read_latest, read_table
+from .sources.tables import current_rows, read_current, read_latest, read_table
 
 
 def _dir_key(data_dir: str) -> str:
@@ -389,6 +389,11 @@ def rejection_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
                                           read_table(spark, data_dir, "code_ref"))
 
 
+def rejection_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a code's rejected suggestions come from one coder or from all."""
+    return listing.rejection_sources(suggested_code_listing(spark, data_dir))
+
+
 def approx_distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and approximate distinct visits per coder and quarter."""
     return listing.approx_distinct_visits(suggested_code_listing(spark, data_dir))
@@ -396,6 +401,33 @@ def approx_distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- scorecards and activity ----------------------------------------------------------
 
+def _eligible_apr(spark, d, attr):
+    vl = visit_listing(spark, d)
+    return severity.eligible_apr(visits.apr_visits(visits.drg_long(vl), read_table(spark, d, "apr_weights")), vl, attr)
+
+
+def correction_impact(spark: SparkSession, data_dir: str, last_run_at: str = "2019-01-31 00:00:00") -> DataFrame:
+    """Published precision and recall figures that exports after ``last_run_at`` change.
+
+    Needs the exports as delivered: a landed folder no longer holds the replaced ones.
+    """
+    exports = read_table(spark, data_dir, "pnr_export")
+    last_run = F.lit(last_run_at).cast(exports.schema["exported_at"].dataType)
+    return trends.correction_impact(pnr.consolidate_pnr(current_rows(exports.where(F.col("exported_at") <= last_run))),
+                                    pnr.consolidate_pnr(current_rows(exports)))
+
+
+def facility_quarter_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility precision, entry mix and APR severity side by side for every quarter."""
+    return trends.facility_quarter_history(pnr_consolidated(spark, data_dir), fac_entry(spark, data_dir),
+                                           _eligible_apr(spark, data_dir, "facility"))
+
+
+def coder_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coder's inpatient accuracy, severity and speed against the quarter's coder means."""
+    return trends.coder_strengths(cdr_pnr(spark, data_dir), _eligible_apr(spark, data_dir, "coder_id"), cdr_prod(spark, data_dir))
+
+
 def coder_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hub file and coder: subtotal rates, entry mix and productivity."""
     return scorecards.coder_scorecard(coder_goal_gap(spark, data_dir), entry_mix_percent(spark, data_dir),
