@@ -1,9 +1,11 @@
-"""Near-duplicate embeddings by a forest of random-projection trees.
-
-Each tree splits the vectors again and again at the median of a random direction; those
-near the split go to both sides. Vectors are compared only within the leaves of the
-trees, links are verified by their exact cosine and united into components. The trees
-are fitted to a bounded sample, but every vector is sent through them.
+"""Near-duplicate embeddings, found by a tree of projections.
+
+Vectors are split again and again along a direction that separates them. Linked vectors
+lie at most a fixed distance apart, so all that lie within half of it from a split go to
+both sides: every linked pair shares a leaf. Vectors that no direction separates stay in
+one leaf, which is compared in pairs of blocks, each a task of its own. Links are exact
+cosines and are united into components. The tree is fitted to a bounded sample, but
+every vector is sent through it.
 """
 
 from __future__ import annotations
@@ -18,32 +20,39 @@ from pyspark.sql import functions as F
 from coderwatch.llm.components import connected_components
 from coderwatch.llm.staging import staged
 
-#: A node of a tree: its direction's seed, the lower and upper bound of the overlap, and its two children.
-Node = tuple[int, float, float, str, str]
+#: A node of the tree: its direction, the lower and upper bound of the overlap, and its two children.
+Node = tuple[np.ndarray, float, float, str, str]
 
 
 def _matrix(column: pa.ListArray, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(rows, -1)
 
 
-def _project(x: np.ndarray, seed: int) -> np.ndarray:
-    return x @ np.random.default_rng(seed).standard_normal(x.shape[1])
-
-
-def _grow(name: str, x: np.ndarray, expected: float, leaf: int, overlap: float, nodes: dict[str, Node]) -> None:
-    """Split a node until its share of the sample stands for at most ``leaf`` vectors."""
-    if expected <= 0.7 * leaf or len(x) < 16:
+def _grow(name: str, x: np.ndarray, expected: float, leaf: int, reach: float, nodes: dict[str, Node]) -> None:
+    """Split a node until its share of the sample stands for at most ``leaf`` vectors, as long as that saves comparisons."""
+    if expected <= leaf or len(x) < 16:
         return
-    for attempt in range(5):
-        seed = int.from_bytes(f"{name}/{attempt}".encode()[-7:], "little")
-        at = _project(x, seed)
-        low, high = np.quantile(at, [0.5 - overlap, 0.5 + overlap])
-        left, right = x[at <= high], x[at >= low]
-        if max(len(left), len(right)) < 0.9 * len(x):
-            nodes[name] = (seed, float(low), float(high), name + "0", name + "1")
-            for child, own in ((name + "0", left), (name + "1", right)):
-                _grow(child, own, expected * len(own) / len(x), leaf, overlap, nodes)
-            return
+    pick = np.random.default_rng(list(name.encode()))
+    best, least_work = None, 0.8 * len(x) ** 2
+    for a, b in pick.integers(len(x), size=(16, 2)):
+        length = np.linalg.norm(x[a] - x[b])
+        if length <= reach:
+            continue
+        direction = (x[a] - x[b]) / length
+        at = np.sort(x @ direction)
+        middle = np.quantile(at, np.linspace(0.1, 0.9, 17))
+        left, right = np.searchsorted(at, middle + reach / 2, "right"), len(x) - np.searchsorted(at, middle - reach / 2)
+        work = left.astype(float) ** 2 + right.astype(float) ** 2
+        if work.min() < least_work:
+            best, least_work = (direction, float(middle[work.argmin()])), work.min()
+    if best is None:
+        return
+    direction, cut = best
+    low, high = cut - reach / 2, cut + reach / 2
+    nodes[name] = (direction, low, high, name + "0", name + "1")
+    at = x @ direction
+    for child, own in ((name + "0", x[at <= high]), (name + "1", x[at >= low])):
+        _grow(child, own, expected * len(own) / len(x), leaf, reach, nodes)
 
 
 def _leaves(x: np.ndarray, roots: list[str], nodes: dict[str, Node]) -> tuple[np.ndarray, list[str]]:
@@ -57,17 +66,18 @@ def _leaves(x: np.ndarray, roots: list[str], nodes: dict[str, Node]) -> tuple[np
             rows.append(own)
             names += [name] * len(own)
             continue
-        seed, low, high, left, right = nodes[name]
-        at = _project(x[own], seed)
+        direction, low, high, left, right = nodes[name]
+        at = x[own] @ direction
         open_ += [(left, own[at <= high]), (right, own[at >= low])]
     return np.concatenate(rows) if rows else np.empty(0, int), names
 
 
-def forest_leaves(vectors: DataFrame, trees: int, leaf: int, overlap: float, sample_rows: int) -> DataFrame:
+def tree_leaves(vectors: DataFrame, leaf: int, reach: float, sample_rows: int) -> DataFrame:
     """Add ``leaves``, the sorted names of all leaves a vector reaches, to rows of (id, root, unit).
 
     While a leaf holds more than ``leaf`` vectors it is split further, from a new sample of
-    about ``sample_rows`` vectors of such leaves. Leaves that no direction splits stay whole.
+    about ``sample_rows`` vectors of such leaves. Leaves that no direction separates stay whole.
+    Vectors at most ``reach`` apart share a leaf.
     """
     nodes: dict[str, Node] = {}
     schema = "id long, leaves array<string>"
@@ -80,10 +90,9 @@ def forest_leaves(vectors: DataFrame, trees: int, leaf: int, overlap: float, sam
             for size in np.unique(sizes):  # vectors of one dimension at a time
                 same = np.flatnonzero(sizes == size)
                 x = _matrix(batch.column("unit").take(pa.array(same)), len(same))
-                for tree in range(trees):
-                    rows, names = _leaves(x, [f"{roots[i]}/{tree}:" for i in same], nodes)
-                    for row, name in zip(same[rows], names):
-                        found[row].append(name)
+                rows, names = _leaves(x, [f"{roots[i]}:" for i in same], nodes)
+                for row, name in zip(same[rows], names):
+                    found[row].append(name)
             yield pa.record_batch({"id": ids, "leaves": pa.array([sorted(f) for f in found], pa.list_(pa.string()))})
 
     tried: set[str] = set()
@@ -94,7 +103,7 @@ def forest_leaves(vectors: DataFrame, trees: int, leaf: int, overlap: float, sam
         if not sizes:
             return placed
         tried |= sizes.keys()
-        share = min(1.0, sample_rows * trees / sum(sizes.values()))
+        share = min(1.0, sample_rows / sum(sizes.values()))
         sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
         rows = sample.join(sample.select("id", "root", "unit").mapInArrow(place, schema), "id").select("leaves", "unit").collect()
         members: dict[str, list[list[float]]] = {}
@@ -103,16 +112,31 @@ def forest_leaves(vectors: DataFrame, trees: int, leaf: int, overlap: float, sam
                 if name in sizes:
                     members.setdefault(name, []).append(r["unit"])
         for name, own in members.items():
-            _grow(name, np.array(own, float), sizes[name], leaf, overlap, nodes)
+            _grow(name, np.array(own, float), sizes[name], leaf, reach, nodes)
+
+
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The group of every row, its smallest row, after the groups of ``a`` and ``b`` are joined."""
+    a, b, group = root[a], root[b], np.arange(len(root))
+    while (group[a] != group[b]).any():
+        low = np.minimum(group[a], group[b])
+        lower = group.copy()
+        for side in (a, b):
+            np.minimum.at(lower, side, low)
+            np.minimum.at(lower, group[side], low)
+        group = lower[lower]
+    while (group[group] != group).any():
+        group = group[group]
+    return group[root]
 
 
-def _compare_leaf(table: pa.Table, least: float) -> pa.Table:
-    """Link counts and one link towards a common vector for every linked vector of a leaf.
+def _compare_blocks(table: pa.Table, least: float) -> pa.Table:
+    """Link counts and one link towards a common vector for every linked vector of two blocks of a leaf, or of one.
 
     A pair that meets in several leaves is counted in the first one only.
     """
     table = table.combine_chunks()
-    name, ids = table["leaf"][0].as_py(), table["id"].to_numpy()
+    name, ids, block = table["leaf"][0].as_py(), table["id"].to_numpy(), table["block"].to_numpy()
     x, weight = _matrix(table["unit"].combine_chunks(), len(ids)), table["n"].to_numpy()
     lists = table["leaves"].combine_chunks()
     coded = lists.flatten().dictionary_encode()
@@ -121,31 +145,32 @@ def _compare_leaf(table: pa.Table, least: float) -> pa.Table:
     earlier = np.zeros((len(ids), len(before)), np.float32)  # the leaves before this one that a vector is in
     earlier[row[before[code]], code[before[code]]] = 1
     earlier = earlier[:, before]
-    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    pairs = []
-    for start in range(0, len(ids), 512):
-        near = x[start : start + 512] @ x.T >= least
-        near[np.arange(near.shape[0]), start + np.arange(near.shape[0])] = False
-        own, others = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-        near = near[np.ix_(own, others)]  # most vectors of a leaf have no link
-        at = np.nonzero(near)
-        own = own + start
-        pairs.append(np.column_stack([own[at[0]], others[at[1]]]))
-        links[own] = ((near & (earlier[own] @ earlier[others].T == 0)) * weight[others]).sum(1)
-    pair = np.concatenate(pairs)
-    while len(pair):
-        lower = root.copy()
-        np.minimum.at(lower, pair[:, 0], root[pair[:, 1]])
-        lower = lower[lower]
-        if (lower == root).all():
-            break
-        root = lower
-    linked = np.zeros(len(ids), bool)
-    linked[pair[:, 0]] = True
+    one, two = table["one"][0].as_py(), table["two"][0].as_py()
+    left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
+    links, root, linked = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.zeros(len(ids), bool)
+    x_right = x[right].T
+    for start in range(0, len(left), 512):
+        own = left[start : start + 512]
+        near = x[own] @ x_right >= least
+        if one == two:
+            near[np.arange(len(own)), start + np.arange(len(own))] = False
+        rows, columns = near.any(1), near.any(0)
+        near, own, others = near[np.ix_(rows, columns)], own[rows], right[columns]  # most vectors have no link
+        linked[own] = linked[others] = True
+        counted = near & (earlier[own] @ earlier[others].T == 0)
+        links[own] += (counted * weight[others]).sum(1)
+        if one != two:
+            links[others] += (counted * weight[own][:, None]).sum(0)
+        while len(own):  # one link of each row at a time: the groups are the same as with all of them
+            open_ = near & (root[own][:, None] != root[others])
+            rows = open_.any(1)
+            if not rows.any():
+                break
+            root = _unite(root, own[rows], others[open_.argmax(1)[rows]])
     return pa.table({"id": ids[linked], "other": ids[root[linked]], "links": links[linked]})
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, trees: int = 8, leaf: int = 1500, overlap: float = 0.1,
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, leaf: int = 1500, block: int = 8192,
                            sample_rows: int = 20_000, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """Per vector ``key``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -154,8 +179,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, trees: int =
     ``component_id`` is the smallest key reachable by links, ``kept`` marks that vector.
     Vectors that are null, zero or hold null or non-finite numbers link with nothing, nor
     do vectors of different lengths. Equal vectors are compared once, so a large group of
-    copies costs no more than one vector. The search is approximate: a link is missed if
-    its vectors share no leaf in any tree.
+    copies costs no more than one vector. Every link is found. Leaves of more than
+    ``block`` vectors are compared in pairs of blocks of about that size.
     """
     x = F.col(vector).cast("array<double>")
     rows = vectors.select(F.col(key).alias("id"), F.col(label).alias("label"), x.alias("x"))
@@ -168,12 +193,17 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, trees: int =
     unit = F.transform("x", lambda v: v / F.col("norm"))
     distinct = staged(usable.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("root").alias("root"),
                                                  F.first(unit).alias("unit")), "vectors")
-    placed = staged(forest_leaves(distinct, trees, leaf, overlap, sample_rows), "leaves")
-    # trees that leave a root whole all hold the same leaf: it is compared once
-    whole = F.filter("leaves", lambda v: v.endswith(":"))
-    placed = placed.withColumn("leaves", F.concat(F.array_except("leaves", whole), F.slice(whole, 1, 1)))
-    members = distinct.join(placed, "id").select("id", "n", "unit", "leaves", F.explode("leaves").alias("leaf"))
-    found = staged(members.groupBy("leaf").applyInArrow(lambda t: _compare_leaf(t, least), "id long, other long, links long"), "vector-links")
+    reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-6  # unit vectors of that cosine lie so far apart; the rest is for rounding
+    placed = staged(tree_leaves(distinct, leaf, reach, sample_rows), "leaves")
+    members = placed.select("id", "leaves", F.explode("leaves").alias("leaf"))
+    large = members.groupBy("leaf").count().where(F.col("count") > block).select("leaf", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    members = members.join(F.broadcast(large), "leaf", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    members = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = distinct.join(members, "id").select("id", "n", "unit", "leaves", "leaf", "block", F.least("block", "with").alias("one"),
+                                                  F.greatest("block", "with").alias("two"))
+    found = members.groupBy("leaf", "one", "two").applyInArrow(lambda t: _compare_blocks(t, least), "id long, other long, links long")
+    found = staged(found, "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     classes = (distinct.select("same", F.col("id").alias("first"), "n").join(links.withColumnRenamed("id", "first"), "first", "left")

@@ -106,6 +106,21 @@ def test_vectors_against_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(1002, 1008))
 
 
+def test_every_link_of_a_dense_group_is_counted(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.standard_normal(64) + rng.standard_normal((500, 64)) * 0.13, rng.standard_normal((300, 64))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    expected = dict(enumerate((near.sum(1) - 1).tolist()))
+    groups = groups_of(list(expected), [(0, int(i)) for i in np.flatnonzero(near[0])])
+    assert 50_000 < sum(expected.values()) < 249_500
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    for options in ({}, {"block": 150}):
+        found = near_duplicate_vectors(rows, leaf=60, **options).collect()
+        assert {r["vec_id"]: r["n_links"] for r in found} == expected
+        assert all(r["component_id"] == 0 for r in found if groups[r["vec_id"]] == 0)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
