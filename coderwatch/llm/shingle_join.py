@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coderwatch.llm.components import connected_components
-from coderwatch.llm.staging import list_array, staged, text_slices
+from coderwatch.llm.staging import has_repeated_keys, list_array, numbered, staged, text_slices
 
 #: Odd multipliers of the word positions in a shingle.
 MIX = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -161,8 +161,14 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
     if their shared shingles are at least ``percent`` of all those of both.
     ``component_id`` is the smallest key reachable by links, the document's own included.
     Null texts and those without words have no shingles and no links. Keys are whole
-    numbers, each in one row.
+    numbers; rows that repeat a key are compared like documents of their own.
     """
+    if has_repeated_keys(docs, key):
+        own = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", "row")
+        found = near_duplicate_texts(own, size, percent, fragments, level_bits, rounds, "row", "text")
+        first = own.select(F.col("row").alias("component_id"), F.col("id").alias("first"))  # rows are numbered in the order of their keys
+        return found.join(own.select("row", "id"), "row").join(first, "component_id").select(
+            F.col("id").alias(key), "n_shingles", F.col("first").alias("component_id"))
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sets = staged(_beginnings(rows, size, percent, _frequency_levels(rows, size, level_bits)), "shingle-sets")
     postings = sets.select("doc", F.explode("first").alias("shingle")).repartition("shingle")  # one shuffle for the groups and the join

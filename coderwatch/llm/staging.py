@@ -25,6 +25,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def has_repeated_keys(df: DataFrame, key: str) -> bool:
+    """True if a value of ``key`` stands in several rows, or a row has none."""
+    return not df.groupBy(F.col(key).alias("key")).count().where("count > 1 or key is null").isEmpty()
+
+
+def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``, a number of its own for every row that rises with ``key``, and write the rows as a table."""
+    rows = df.withColumn(name, F.monotonically_increasing_id()).orderBy(key, name)  # the rows of one key can be split over tasks
+    return staged(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def with_fields(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` with further nullable fields, given as DDL."""
     return StructType(df.schema.fields + StructType.fromDDL(fields).fields)

@@ -15,7 +15,7 @@ from coderwatch.llm.phrase_index import find_contamination
 from coderwatch.llm.piece_encoding import decode_pieces, encode_pieces
 from coderwatch.llm.queries import piece_model
 from coderwatch.llm.shingle_join import near_duplicate_texts
-from coderwatch.llm.staging import staged
+from coderwatch.llm.staging import has_repeated_keys, numbered, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,9 +33,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicate_texts(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates, and one row of it."""
+    key, rows = "doc_id", docs
+    if has_repeated_keys(docs, key):
+        key, rows = "_row", numbered(docs, key, "_row")
+    groups = near_duplicate_texts(rows, key=key).where(F.col("component_id") == F.col(key)).select(key)
+    return rows.join(groups, key, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
