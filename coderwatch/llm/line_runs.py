@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coderwatch.llm.staging import staged
+from coderwatch.llm.staging import has_repeated_keys, numbered, staged
 
 
 def _ranked(keys: DataFrame, columns: list[str]) -> DataFrame:
@@ -64,8 +64,11 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_i
     one. The first occurrence of every line stays somewhere. Blank lines don't count; a
     document that loses lines loses its blank ones too. One that loses all has an empty
     text. Null and empty texts stay as they are. Adds ``lines_removed``, replacing an
-    existing column of that name; other columns pass through. Keys must be unique.
+    existing column of that name; other columns pass through. Rows that repeat a key are
+    treated like documents of their own, one after the other.
     """
+    if has_repeated_keys(docs, key):
+        return remove_repeated_runs(numbered(docs, key, "_row"), min_words, "_row", text).drop("_row")
     full = F.filter(F.split(F.col(text), "\n"), lambda x: F.trim(x) != "")
     lines = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(full).alias("pos", "line"))
     lines = lines.select("doc", F.col("pos").cast("long").alias("pos"), F.xxhash64("line").alias("line_a"), F.hash("line").alias("line_b"),

@@ -68,6 +68,12 @@ def test_repeated_runs_against_plain_search(spark):
     assert remove_repeated_runs(df.limit(0)).count() == 0
 
 
+def test_repeated_rows_lose_their_repeated_runs(spark):
+    rows = [(1, "a b c\nd e f\nx"), (2, "y\na b c\nd e f"), (2, "y\na b c\nd e f")]
+    found = remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), min_words=6).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == [(1, "a b c\nd e f\nx"), (2, ""), (2, "y")]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     pick = random.Random(2)
     base = [[pick.choice("abcdefghij") + str(pick.randrange(9)) for _ in range(80)] for _ in range(4)]
