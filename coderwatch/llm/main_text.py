@@ -33,30 +33,81 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that are never part of an article.
 OUTSIDE = frozenset("nav footer aside form menu dialog button head".split())
 #: Words in class, id or role attributes that mark such parts.
-OUTSIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"""
-    r"""|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|search|share|sidebar|signup|social"""
-    r"""|sponsor(?:ed)?|subscribe|widget)(?![a-z])""", re.I)
-
-
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Text lines outside of menus, adverts and the like: text, characters in links, and whether an article element holds it."""
-    lines: list[tuple[str, int, bool]] = []
+OUTSIDE_WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|masthead|menu|modal"
+                 r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|search|share|sidebar|signup|social|sponsor(?:ed)?|subscribe|widget)")
+OUTSIDE_NAMES = re.compile(rf"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z]){OUTSIDE_WORDS}(?![a-z])""", re.I)
+OUTSIDE_WORD = re.compile(OUTSIDE_WORDS)
+#: Words that may stand beside them in a name, as in "site-footer" or "share-buttons".
+BESIDE = frozenset("area articles bar bottom box buttons container form global google group header icons inner item items left links list main media "
+                   "mobile outer page panel post posts primary right secondary section site slot sticky top unit wrap wrapper x".split())
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A letter or digit after any signs and character references.
+WORD = re.compile(r"(?:&#?\w+;|[\W_])*+\w")
+
+
+def _named_outside(attributes: str) -> bool:
+    """True if a whole name in class, id or role marks a part outside of articles."""
+    if not OUTSIDE_NAMES.search(attributes):
+        return False
+    for values in NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            words = [w for w in re.split(r"[-_\d]+", name) if w]
+            marks = [OUTSIDE_WORD.fullmatch(w) is not None for w in words]
+            if any(marks) and all(m or w in BESIDE for m, w in zip(marks, words)):
+                return True
+    return False
+
+
+def _wrappers(html: str) -> set[int]:
+    """Where elements begin that hold more than half of the page's text outside links; comments are none."""
+    open_: dict[str, list[tuple[int, int]]] = {}
+    held, text, at, in_link = [], 0, 0, False
+    for token in TOKEN.finditer(html):
+        text += 0 if in_link else len(html[at : token.start()].strip())
+        at = token.end()
+        name = (token[3] or "").lower()
+        if name == "a":
+            in_link = not token[2]
+        elif name in ("p", "li", "dt", "dd") or name in VOID or not name:  # often without an end
+            continue
+        elif not token[2]:
+            open_.setdefault(name, []).append((-1 if re.search("comment|disqus", token[4], re.I) else token.start(), text))
+        elif open_.get(name):
+            start, before = open_[name].pop()
+            held.append((start, text - before))
+    text += 0 if in_link else len(html[at:].strip())
+    held += [(start, text - before) for left in open_.values() for start, before in left]
+    return {start for start, own in held if 2 * own > text}
+
+
+def page_lines(html: str, wrappers: set[int] | None = None) -> list[tuple[str, int, bool, bool]]:
+    """Text lines outside of menus, adverts and the like.
+
+    Each has its text, the characters in links, whether an article element holds it, and
+    whether it is a heading or has words outside links. Elements that begin at one of
+    ``wrappers`` are not left out for their names; by default those with most of the text.
+    """
+    lines: list[tuple[str, int, bool, bool]] = []
     words: list[str] = []
     links = article = depth = 0
     skipped, in_link, at = "", False, 0
+    named, hidden, own = False, 0, False
 
     def end_line() -> None:
-        nonlocal words, links
+        nonlocal words, links, own
         text = " ".join(unescape("".join(words)).split())
         if text:
-            lines.append((text, min(links, len(text)), article > 0))
-        words, links = [], 0
+            lines.append((text, min(links, len(text)), article > 0, own))
+        words, links, own = [], 0, False
 
     for token in TOKEN.finditer(html):
         if token.start() > at and not skipped:
             words.append(html[at : token.start()])
             links += (token.start() - at) * in_link
+            own = own or not in_link and WORD.match(html, at, token.start()) is not None
+        elif skipped and named:
+            hidden += token.start() - at
         at = token.end()
         name, closing = (token[3] or "").lower(), bool(token[2])
         if not name:
@@ -76,17 +127,26 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 continue
         if name in BLOCKS:
             end_line()
+            own = name in HEADINGS and not closing
         elif name in SPACES:
             words.append(" ")
         elif name == "a":
             in_link = not closing
-        if not closing and name not in VOID and name != "body" and name != "html" and (
-                name in OUTSIDE or name == "header" and not article or OUTSIDE_NAMES.search(token[4])):
+        if closing or name in VOID or name in HEADINGS or name == "body" or name == "html":
+            continue
+        named = not (name in OUTSIDE or name == "header" and not article)
+        if not named or _named_outside(token[4]) and token.start() not in (wrappers or ()):
             skipped, depth = name, 1
             end_line() if name in BLOCKS else None
     if not skipped:
         words.append(html[at:])
+        own = own or not in_link and WORD.match(html, at) is not None
+    elif named:
+        hidden += len(html) - at
     end_line()
+    if wrappers is None and hidden > sum(len(line[0]) for line in lines) / 2:
+        found = _wrappers(html)
+        return page_lines(html, found) if found else lines
     return lines
 
 
@@ -99,12 +159,12 @@ def main_text(html: str | None, window: int = 3, least: int = 120) -> str:
     lines = page_lines(html or "")
     if not lines:
         return ""
-    marked = any(inside for *_, inside in lines)
-    size = np.array([len(t) * inside if marked else len(t) - linked for t, linked, inside in lines])
+    marked = any(inside for _, _, inside, _ in lines)
+    size = np.array([len(t) * inside if marked else len(t) - linked for t, linked, inside, _ in lines])
     sums = np.convolve(size, np.ones(window, int))[window - 1 :]  # of each line and those after it
     surge = max(1, 0 if marked else min(least, sums.max() / 2))
     kept, inside = [], False
-    for (text, _, own), now, own_size in zip(lines, sums, size):
+    for (text, _, own, _), now, own_size in zip(lines, sums, size):
         inside = now > 0 if inside else now >= surge and own_size > 0
         if inside and (own or not marked):
             kept.append(text)

@@ -136,6 +136,16 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "Hi", 4: "cut"}
 
 
+def test_names_that_only_contain_a_listed_word_stay():
+    inside = ("<article><h2 id='social-impact'>Impact</h2><section id=\"related-work\"><p>Earlier</p></section><h2 class=search>Search</h2>"
+              "<div class='site-footer wide'>end</div><div id=share-buttons>send</div></article>")
+    assert main_text(inside) == "Impact\nEarlier\nSearch"
+    text = ("word " * 40).strip()
+    assert main_text(f"<div class='content has-sidebar'><p>{text}</p></div>") == text
+    assert main_text(f"<div class='sidebar'><p>{text}</p><div class='ad'>buy</div></div><div class=menu>a</div>") == text
+    assert main_text(f"<p>{text}</p><div class='comments'>{text * 3}</div>") == text
+
+
 def test_rules_come_before_templates(spark):
     rules = (("allow", "org/"), ("block", "example.org/es/"), ("block", "com/de/"))
     urls = {1: "http://a.example.ORG/es/1?q", 2: "https://example.org/en", 3: "x://notexample.org", 4: None, 5: "example.org/es/", 6: "http://b.com/de/5#x"}
