@@ -154,7 +154,8 @@ def main_text(html: str | None, window: int = 3, least: int = 120) -> str:
     """The article's lines joined by newlines; empty for null and for pages without text.
 
     Without an article element a surge is a window of at least ``least`` characters
-    outside links, or half of the page's fullest window if that is less.
+    outside links, or half of the page's fullest window if that is less. The headings and
+    lines with words outside links right before it belong to the article too.
     """
     lines = page_lines(html or "")
     if not lines:
@@ -163,12 +164,15 @@ def main_text(html: str | None, window: int = 3, least: int = 120) -> str:
     size = np.array([len(t) * inside if marked else len(t) - linked for t, linked, inside, _ in lines])
     sums = np.convolve(size, np.ones(window, int))[window - 1 :]  # of each line and those after it
     surge = max(1, 0 if marked else min(least, sums.max() / 2))
-    kept, inside = [], False
-    for (text, _, own, _), now, own_size in zip(lines, sums, size):
-        inside = now > 0 if inside else now >= surge and own_size > 0
-        if inside and (own or not marked):
-            kept.append(text)
-    return "\n".join(kept)
+    kept, inside = np.zeros(len(lines), bool), False
+    for at, ((_, _, own, _), now, own_size) in enumerate(zip(lines, sums, size)):
+        began, inside = not inside, now > 0 if inside else now >= surge and own_size > 0
+        kept[at] = inside and (own or not marked)
+        before = at - 1
+        while began and inside and not marked and before >= 0 and lines[before][3] and not kept[before]:
+            kept[before] = True  # a title or byline too short for a surge
+            before -= 1
+    return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -146,6 +146,13 @@ def test_names_that_only_contain_a_listed_word_stay():
     assert main_text(f"<p>{text}</p><div class='comments'>{text * 3}</div>") == text
 
 
+def test_short_first_lines_of_plain_pages_stay():
+    text = ("word " * 40).strip()
+    page = ("<div><a>Home</a> | <a>News</a></div><h1><a>Title</a></h1><div>By <a>A. Writer</a></div><div>1 May</div><div>Updated</div>"
+            f"<p>{text}</p>")
+    assert main_text(page) == f"Title\nBy A. Writer\n1 May\nUpdated\n{text}"
+
+
 def test_rules_come_before_templates(spark):
     rules = (("allow", "org/"), ("block", "example.org/es/"), ("block", "com/de/"))
     urls = {1: "http://a.example.ORG/es/1?q", 2: "https://example.org/en", 3: "x://notexample.org", 4: None, 5: "example.org/es/", 6: "http://b.com/de/5#x"}
