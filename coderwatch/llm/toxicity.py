@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon matched by one Aho-Corasick automaton.
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits or
-signs used as letters become plain letters, other characters a space. Lexicon entries
+signs used as letters become plain letters, all that is no letter or digit a space.
+Accents and vowel signs of their own stay, invisible joiners vanish. Lexicon entries
 are word beginnings learned from labelled texts, so inflected forms match too. A hit
 inside an exception phrase does not count. The weights found, also normalised by
 length, go through a small logistic model fitted to the same labelled texts.
@@ -10,6 +11,7 @@ length, go through a small logistic model fitted to the same labelled texts.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -30,11 +32,22 @@ LOOKALIKES = ("аеорсухіѕјԁԛαορνικτυ",
 SUBSTITUTES = ("0134578@$", "oieastbas")
 
 
+class Folding(dict):
+    """What each character becomes, worked out once."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        kind = unicodedata.category(char)
+        if char.isalnum() or kind[0] == "M":
+            self[code] = char
+        else:
+            self[code] = "" if kind == "Cf" and char != "\u200b" else " "  # a zero-width space parts words
+        return self[code]
+
+
 @lru_cache(maxsize=1)
-def _folding() -> dict[int, str]:
-    table = {i: " " for i in range(128) if not chr(i).isalnum()}
-    table |= {ord(a): b for pair in (LOOKALIKES, SUBSTITUTES) for a, b in zip(*pair)}
-    return table
+def _folding() -> Folding:
+    return Folding({ord(a): b for pair in (LOOKALIKES, SUBSTITUTES) for a, b in zip(*pair)})
 
 
 def fold(text: str) -> str:

@@ -14,7 +14,7 @@ from coderwatch.llm.language_id import LanguageFilters, learn_filters, predict_l
 from coderwatch.llm.main_text import extract_main_text, main_text
 from coderwatch.llm.phrase_index import TestWindows, build_postings, find_contamination, search_postings
 from coderwatch.llm.piece_encoding import Encoder, PieceModel, decode_pieces, encode_pieces
-from coderwatch.llm.toxicity import ToxicLexicon, learn_lexicon, score_toxicity
+from coderwatch.llm.toxicity import ToxicLexicon, fold, learn_lexicon, score_toxicity
 from coderwatch.llm.url_templates import judge_urls
 
 # Made-up words of two invented languages; the texts are random for the tests.
@@ -61,6 +61,14 @@ def test_toxic_words_in_disguise_and_exceptions(spark):
     assert learn_lexicon(labelled.limit(0)).weights == {}
 
 
+def test_toxic_words_after_signs_of_any_script():
+    lexicon = ToxicLexicon({"grub": 5.0})  # an invented insult
+    automaton = lexicon.matcher()
+    texts = [f"so{sign}grubbler" for sign in "\u00a1\u201e\u201c\u2018\u00ab\u2014\u2026\u00a0\u200b,"] + ["gr\u00adubbler"]
+    assert (lexicon.features(texts, automaton)[:, 1] > 0).all()
+    assert fold("e\u0301t\u00e9 \u0939\u093f\u0902") == " e\u0301t\u00e9 \u0939\u093f\u0902 "
+
+
 @pytest.fixture(scope="module")
 def model() -> PieceModel:
     folder = os.environ.get("TOKENIZER_DIR")
