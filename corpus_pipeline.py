@@ -43,7 +43,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    words = F.regexp_count("text", F.lit(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"))
+    found = find_contamination(docs, items.where(words >= 10))  # a shorter item would match as a whole
     return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
