@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coderwatch.llm.exact_search import best_matches, sparse_columns
 from coderwatch.llm.language_id import learn_filters, predict_language
+from coderwatch.llm.lexical_search import rank_documents
 from coderwatch.llm.line_runs import remove_repeated_runs
 from coderwatch.llm.main_text import extract_main_text
 from coderwatch.llm.phrase_index import find_contamination
 from coderwatch.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from coderwatch.llm.shingle_join import near_duplicate_texts
-from coderwatch.llm.staging import held_out
+from coderwatch.llm.staging import held_out, whole_numbers
 from coderwatch.llm.toxicity import learn_lexicon, score_toxicity
 from coderwatch.llm.url_templates import judge_urls
+from coderwatch.llm.vector_codes import compress_vectors, with_group_error
 from coderwatch.llm.vector_forest import near_duplicate_vectors
 from coderwatch.llm.warc import read_warc, write_warc
 from coderwatch.session import work_dir
@@ -107,3 +111,23 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of shingles and the group of near duplicates it belongs to."""
     return near_duplicate_texts(_table(spark, data_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error, that of its label, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_group_error(coded, "label").select("vec_id", F.lower(F.hex("code")).alias("code"), "error",
+                                                   F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others with the highest inner products."""
+    numbers = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), whole_numbers(F.col("embedding"), 256).alias("x"))
+    items = numbers.where("x is not null").select("id", *sparse_columns(F.col("x")))
+    return best_matches(items, items.where("id % 50 = 0")).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that match its words best."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

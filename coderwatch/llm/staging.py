@@ -77,3 +77,10 @@ def list_array(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType, valid
     np.cumsum(lengths, out=offsets[1:])
     mask = None if valid is None else pa.array(~valid)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind), mask=mask)
+
+
+def whole_numbers(vector: Column, scale: int) -> Column:
+    """``vector`` with every component times ``scale``, rounded down; null if it is null or holds null or non-finite ones."""
+    x = vector.cast("array<double>")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return F.when(finite, F.transform(x, lambda v: F.floor(v * scale).cast("long")))
