@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -33,8 +34,9 @@ NEVER = np.float32(-1e30)
 
 
 def _log_scores(scores: np.ndarray) -> np.ndarray:
-    """Piece scores as log probabilities; whole-numbered ones that never repeat are merge ranks."""
-    ranked = len(scores) > 1 and (scores == np.round(scores)).all() and len(np.unique(scores)) == len(scores)
+    """Piece scores as log probabilities; whole-numbered ones that never repeat, but for the extremes, are merge ranks."""
+    inner = scores[(scores > scores.min()) & (scores < scores.max())] if len(scores) else scores
+    ranked = len(inner) > 1 and (scores == np.round(scores)).all() and len(np.unique(inner)) == len(inner)
     return (-np.log(100 - scores.astype(float)) if ranked else scores).astype(np.float32)
 
 
@@ -85,7 +87,7 @@ class PieceModel:
 class Encoder:
     """Encodes words with a model, keeping the ids of the words it has seen."""
 
-    def __init__(self, model: PieceModel, remembered: int = 400_000):
+    def __init__(self, model: PieceModel, remembered: int = 100_000):
         self.model, self.remembered = model, remembered
         self.unit = re.compile(r"\n| *[^ \n]+| +" if model.splits_at_spaces else r"(?s).+")
         self.byte_ids = np.zeros(256, np.int32)
@@ -190,6 +192,28 @@ class Encoder:
         return np.array(out, np.int32)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], model: PieceModel, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(model)
+    for part in text_slices(batches, text):
+        texts = part.column(text).to_pylist()
+        found = list_array(*encoder.encode(texts), pa.int32(), np.array([t is not None for t in texts], bool))
+        yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], model: PieceModel, ids: str, text: str) -> Iterator[pa.RecordBatch]:
+    spelled = np.array([bytes([b]) if b >= 0 else p.replace(SPACE, " ").encode() for p, b in zip(model.pieces, model.byte_of)], object)
+    for batch in batches:
+        column = batch.column(ids)
+        for start in range(0, batch.num_rows, 500):
+            part = column.slice(start, 500)
+            flat, ends = spelled[part.flatten().to_numpy(zero_copy_only=False)], np.cumsum([len(x) if x.is_valid else 0 for x in part])
+            texts, begin = [], 0
+            for end, own in zip(ends, part.is_valid().to_pylist()):
+                texts.append(b"".join(flat[begin:end]).decode("utf-8", "replace").removeprefix(" ") if own else None)
+                begin = end
+            yield pa.RecordBatch.from_arrays([*batch.slice(start, 500).columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """Add the column ``ids`` with each text's piece ids; null stays null, an empty text has none.
 
@@ -197,35 +221,28 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: s
     encoded whole. An existing column ``ids`` is replaced.
     """
     kept = docs.drop(ids)
-    schema = with_fields(kept, f"`{ids}` array<int>")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
-        for part in text_slices(batches, text):
-            texts = part.column(text).to_pylist()
-            found = list_array(*encoder.encode(texts), pa.int32(), np.array([t is not None for t in texts], bool))
-            yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
-
-    return kept.mapInArrow(encode, schema)
+    return kept.mapInArrow(lambda batches: _encoded(batches, model, text, ids), with_fields(kept, f"`{ids}` array<int>"))
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
     """Add the column ``text`` that the piece ids spell; null stays null. An existing column ``text`` is replaced."""
     kept = docs.drop(text)
-    schema = with_fields(kept, f"`{text}` string")
-    spelled = np.array([bytes([b]) if b >= 0 else p.replace(SPACE, " ").encode() for p, b in zip(model.pieces, model.byte_of)], object)
+    return kept.mapInArrow(lambda batches: _decoded(batches, model, ids, text), with_fields(kept, f"`{text}` string"))
+
+
+def round_trip(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids", same: str = "round_trip") -> DataFrame:
+    """Replace the column ``text`` by its piece ids and ``same``, whether they spell that text again.
+
+    Encoding and decoding follow each other in one worker, and the texts don't leave it.
+    Existing columns ``ids`` and ``same`` are replaced.
+    """
+    kept = docs.drop(ids, same)
+    rest = [c for c in kept.columns if c != text]
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(_encoded(batches, model, text, ids), model, ids, same):
+            texts, again = batch.column(text).cast(pa.string()), batch.column(same)
+            equal = pc.or_(pc.fill_null(pc.equal(texts, again), False), pc.and_(texts.is_null(), again.is_null()))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in rest], batch.column(ids), equal], names=[*rest, ids, same])
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(ids)
-            for start in range(0, batch.num_rows, 500):
-                part = column.slice(start, 500)
-                flat, ends = spelled[part.flatten().to_numpy(zero_copy_only=False)], np.cumsum([len(x) if x.is_valid else 0 for x in part])
-                texts, begin = [], 0
-                for end, own in zip(ends, part.is_valid().to_pylist()):
-                    texts.append(b"".join(flat[begin:end]).decode("utf-8", "replace").removeprefix(" ") if own else None)
-                    begin = end
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, 500).columns, pa.array(texts, pa.string())],
-                                                 names=[*batch.schema.names, text])
-
-    return kept.mapInArrow(decode, schema)
+    return kept.mapInArrow(both, with_fields(kept.select(rest), f"`{ids}` array<int>, `{same}` boolean"))
