@@ -15,9 +15,9 @@ from coderwatch.llm.lexical_search import rank_documents
 from coderwatch.llm.line_runs import remove_repeated_runs
 from coderwatch.llm.main_text import extract_main_text
 from coderwatch.llm.phrase_index import find_contamination
-from coderwatch.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
+from coderwatch.llm.piece_encoding import PieceModel, round_trip
 from coderwatch.llm.shingle_join import near_duplicate_texts
-from coderwatch.llm.staging import held_out, whole_numbers
+from coderwatch.llm.staging import class_sample, held_out, staged, whole_numbers
 from coderwatch.llm.toxicity import learn_lexicon, score_toxicity
 from coderwatch.llm.url_templates import judge_urls
 from coderwatch.llm.vector_codes import compress_vectors, with_group_error
@@ -29,6 +29,8 @@ from coderwatch.session import work_dir
 #: Fixed URL rules: a verdict for a host with its subdomains and the beginning of a path.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 PIECE_MODEL = "piece_bpe_32k.model"
+#: About so many toxic texts, and so many others, are learned from.
+LABELLED_TEXTS = 4000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,8 +48,10 @@ def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.join(labels, "doc_id"))
+    labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
+    labels = class_sample(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic", "doc_id", LABELLED_TEXTS)
+    labelled = staged(docs.join(F.broadcast(labels), "doc_id"), "labelled")  # the bounded sample goes to the texts, which stay where they are
+    lexicon = learn_lexicon(labelled, texts_per_class=LABELLED_TEXTS)
     return score_toxicity(docs, lexicon).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
@@ -58,11 +62,8 @@ def piece_model(folder: str | None = None) -> PieceModel:
 
 def pieces_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives back its text."""
-    model = piece_model()
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    return round_trip(docs, piece_model()).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Texts are folded first: lower case, look-alike letters of other scripts and digi
 signs used as letters become plain letters, all that is no letter or digit a space.
 Accents and vowel signs of their own stay, invisible joiners vanish. Lexicon entries
 are word beginnings learned from labelled texts, so inflected forms match too. A hit
-inside an exception phrase does not count. The weights found, also normalised by
-length, go through a small logistic model fitted to the same labelled texts.
+inside an exception phrase does not count: these are words and pairs of words with a hit
+that stand in clean texts rather than in toxic ones. The weights found, also normalised
+by length, go through a small logistic model fitted to the same labelled texts.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ class ToxicLexicon:
         for term, weight in self.weights.items():
             automaton.add_word(f" {term}", (len(term) + 1, weight))
         for phrase in self.exceptions:
-            automaton.add_word(f" {' '.join(phrase.split())} ", (len(phrase) + 2, 0.0))
+            automaton.add_word(f" {phrase} ", (len(phrase) + 2, 0.0))
         automaton.make_automaton()
         return automaton
 
@@ -88,7 +89,7 @@ class ToxicLexicon:
             if not hits:
                 continue
             excused = [(end - size + 1, end) for end, (size, weight) in hits if weight == 0]
-            found = [w for end, (size, w) in hits if w and not any(a <= end - size + 1 and end <= b for a, b in excused)]
+            found = [w for end, (size, w) in hits if w and not (excused and any(a <= end - size + 1 and end <= b for a, b in excused))]
             if found:
                 total = sum(found)
                 words = len(text.split()) + 1
@@ -109,15 +110,40 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
     return w
 
 
+def _learn_exceptions(sample: DataFrame, lexicon: ToxicLexicon, least: int, most: int) -> tuple[str, ...]:
+    """Words and pairs of words with a hit that at least ``least`` clean texts have, and toxic ones less often."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = lexicon.matcher()
+        for part in text_slices(batches, "text", 4_000_000):
+            seen = (Counter(), Counter())
+            for value, mark in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
+                own = [" ", *fold(value).split(), " "]
+                hits = [i for i, word in enumerate(own) if next(automaton.iter(f" {word}"), None)]
+                phrases = {own[i] for i in hits} | {" ".join(own[i - 1 : i + 1]) for i in hits} | {" ".join(own[i : i + 2]) for i in hits}
+                seen[mark].update({p.strip() for p in phrases})
+                seen[mark][""] += 1
+            phrases = list(seen[0] | seen[1])
+            yield pa.record_batch({"phrase": pa.array(phrases, pa.string()), "clean": pa.array([seen[0][p] for p in phrases], pa.int64()),
+                                   "toxic": pa.array([seen[1][p] for p in phrases], pa.int64())})
+
+    counts = sample.mapInArrow(count, "phrase string, clean long, toxic long").groupBy("phrase").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    total = counts.where("phrase = ''").first()
+    share = lambda c: F.col(c) / total[c]
+    found = counts.where("phrase <> ''").where((F.col("clean") >= least) & (share("clean") > share("toxic"))).orderBy(F.desc("clean"), "phrase")
+    return tuple(r["phrase"] for r in found.limit(most).collect())
+
+
 def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                   texts_per_class: int = 4000, longest: int = 8, least: int = 4, odds: float = 2.5,
-                  entries: int = 5000, exceptions: tuple[str, ...] = ()) -> ToxicLexicon:
+                  entries: int = 5000) -> ToxicLexicon:
     """Learn word beginnings that mark toxic texts from rows with a 0/1 label.
 
     Fits to about ``texts_per_class`` texts of each class. An entry of 3 to ``longest``
     letters occurs in at least ``least`` toxic texts, with log odds of at least ``odds``;
     a longer one is kept only where no shorter one marks as well. At most ``entries``
-    with the highest counts are used. Without rows of both classes the lexicon is empty.
+    with the highest counts are used, and as many exception phrases. Without rows of both
+    classes the lexicon is empty.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     sample = class_sample(rows.where("text is not null and label in (0, 1)"), "label", "key", texts_per_class).select("text", "label")
@@ -147,7 +173,9 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
         shorter = max((weights.get(r["term"][:k], 0.0) for k in range(3, len(r["term"]))), default=0.0)
         if r["odds"] > shorter + 1:
             weights[r["term"]] = float(r["odds"])
-    lexicon = ToxicLexicon(weights, exceptions)
+    lexicon = ToxicLexicon(weights)
+    if weights:
+        lexicon.exceptions = _learn_exceptions(sample, lexicon, least, entries)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.matcher()

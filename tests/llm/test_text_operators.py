@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from coderwatch.llm.language_id import LanguageFilters, learn_filters, predict_language
 from coderwatch.llm.main_text import extract_main_text, main_text
 from coderwatch.llm.phrase_index import TestWindows, build_postings, find_contamination, search_postings
-from coderwatch.llm.piece_encoding import Encoder, PieceModel, decode_pieces, encode_pieces
+from coderwatch.llm.piece_encoding import Encoder, PieceModel, decode_pieces, encode_pieces, round_trip
 from coderwatch.llm.toxicity import ToxicLexicon, fold, learn_lexicon, score_toxicity
 from coderwatch.llm.url_templates import judge_urls
 
@@ -55,6 +57,10 @@ def test_toxic_words_in_disguise_and_exceptions(spark):
     texts = [(1, plain + " GRUBBL3R"), (2, plain), (3, None), (4, ""), (5, plain + " grubblеr")]  # the last with a Cyrillic letter
     score = {r["doc_id"]: r["predicted"] for r in score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), lexicon).collect()}
     assert score == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1}
+    fine = [(100 + i, made_up_text("aa", i) + " the grubble screw", 0) for i in range(5)]
+    learned = learn_lexicon(spark.createDataFrame(rows + fine, "doc_id long, text string, toxic int"))
+    again = {r["doc_id"]: r["predicted"] for r in score_toxicity(spark.createDataFrame([(1, plain + " grubble screw"), (2, plain + " grubbler")], "doc_id long, text string"), learned).collect()}
+    assert again == {1: 0, 2: 1}
     excused = ToxicLexicon({"grub": 5.0}, ("grub screw",))
     automaton = excused.matcher()
     assert excused.features(["a grub screw"], automaton)[0, 1] == 0 < excused.features(["a grub"], automaton)[0, 1]
@@ -101,6 +107,43 @@ def test_best_segmentation_against_plain_search(model):
         assert sum(piece_score[model.pieces[i]] for i in ids) == pytest.approx(best("▁" + text), rel=1e-5)
 
 
+def unigram_model(path: str, pieces: list[tuple[str, float, int]]) -> str:
+    """Write a model file with the given pieces (text, score, kind), by the layout of its messages."""
+
+    def field(number: int, value: bytes | int | float) -> bytes:
+        if isinstance(value, bytes):
+            return varint(number << 3 | 2) + varint(len(value)) + value
+        return varint(number << 3 | 5) + struct.pack("<f", value) if isinstance(value, float) else varint(number << 3) + varint(value)
+
+    def varint(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    model = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    model += field(2, field(3, 1) + field(35, 1)) + field(3, field(1, b"identity") + field(3, 1) + field(4, 0) + field(5, 1))
+    with open(path, "wb") as out:
+        out.write(model)
+    return path
+
+
+def test_ids_equal_those_of_the_library(spark, scratch):
+    pick = random.Random(11)
+    parts = sorted({"".join(pick.choice("▁abcé") for _ in range(pick.randrange(1, 5))) for _ in range(150)} - {"▁"} | set("▁abc"))
+    parts = [p for p in parts if "▁" not in p[1:]]  # words are encoded apart
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)] + [(f"<0x{b:02X}>", 0.0, 6) for b in range(256)]
+    path = unigram_model(f"{scratch}/made-up.model", pieces + [(p, -pick.uniform(1, 9), 1) for p in parts])
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), PieceModel.load(path)
+    texts = ["".join(pick.choice("  aabbccéz") for _ in range(pick.randrange(1, 60))) for _ in range(300)] + [None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in round_trip(rows, own).collect()}
+    assert all(r["round_trip"] for r in found.values()) and found[300]["piece_ids"] is None
+    assert {i: r["piece_ids"] for i, r in found.items() if texts[i]} == {i: library.encode(t) for i, t in enumerate(texts) if t}
+
+
+def test_merge_ranks_with_repeated_extremes_are_ranks(model):
+    ids, lengths = Encoder(model).encode(["The house"])
+    assert [model.pieces[i] for i in ids] == ["▁The", "▁house"]
+
+
 def plain_contamination(text: str | None, items: dict[int, str | None], size: int) -> tuple[int, set[int]]:
     split = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()
