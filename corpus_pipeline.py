@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coderwatch.llm.language_id import UNKNOWN, learn_filters, predict_language
 from coderwatch.llm.line_runs import remove_repeated_runs
 from coderwatch.llm.phrase_index import find_contamination
-from coderwatch.llm.piece_encoding import decode_pieces, encode_pieces
+from coderwatch.llm.piece_encoding import round_trip
 from coderwatch.llm.queries import piece_model
 from coderwatch.llm.shingle_join import near_duplicate_texts
 from coderwatch.llm.staging import has_repeated_keys, numbered, staged
@@ -51,10 +51,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    model = piece_model()
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    encoded = round_trip(docs.select("doc_id", "lang", "source", "text"), piece_model())
+    return encoded.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")
 
 
 STAGES = [
