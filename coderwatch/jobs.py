@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, scorecards, severity, trends, visits
+from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, scorecards, severity, totals, trends, visits
 from .session import work_dir
 from .sources import delivery, landing
+from .sources.deliveries import land_delivery
 from .sources.history import HistoryStore, with_retention
 from .sources.tables import current_rows, read_current, read_latest, read_table
 
@@ -570,3 +572,22 @@ def quarterly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from .quarterly import quarterly_report_run as run
 
     return run(spark, data_dir, on_missing="report")
+
+
+# --- deliveries -----------------------------------------------------------------------
+
+def workbook_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the delivered workbooks as export tables in a new folder; return every landed cell.
+
+    Damaged and misnamed files are listed in the folder's table ``problems``.
+    """
+    out = out_dir or work_dir(spark, "deliveries", uuid.uuid4().hex)
+    return land_delivery(spark.read.parquet(f"{data_dir}/workbook_files.parquet"), out)
+
+
+def printed_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report files whose rows don't add up to the totals they print."""
+    current = lambda name, *columns: read_current(spark, data_dir, name, list(columns))
+    return totals.printed_totals_check(
+        current("pnr_export", "reviewer", "facility", "all_suggested", "accepted", "all_coded"), read_current(spark, data_dir, "entry_cells"),
+        current("prod_export", "coder", "hold_transactions", "coding_transactions", "visits_coded"), read_latest(spark, data_dir, "code_listing"))
