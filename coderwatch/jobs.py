@@ -11,14 +11,17 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators.profile import profile_text, text_columns, text_values
 from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, scorecards, severity, totals, trends, visits
 from .session import work_dir
 from .sources import delivery, landing
 from .sources.deliveries import land_delivery
+from .sources.schemas import EXPORT_TABLES
 from .sources.history import HistoryStore, with_retention
 from .sources.tables import current_rows, read_current, read_latest, read_table
 
@@ -568,10 +571,10 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole quarterly run over every period, listing missing files instead of halting."""
+    """The whole quarterly run over every period, going on where files are missing."""
     from .quarterly import quarterly_report_run as run
 
-    return run(spark, data_dir, on_missing="report")
+    return run(spark, data_dir, accept_gaps=True)
 
 
 # --- deliveries -----------------------------------------------------------------------
@@ -591,3 +594,10 @@ def printed_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.printed_totals_check(
         current("pnr_export", "reviewer", "facility", "all_suggested", "accepted", "all_coded"), read_current(spark, data_dir, "entry_cells"),
         current("prod_export", "coder", "hold_transactions", "coding_transactions", "visits_coded"), read_latest(spark, data_dir, "code_listing"))
+
+
+def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text column of the exports and of the coder and facility precision reports, per quarter."""
+    sources = {name: read_current(spark, data_dir, name) for name in EXPORT_TABLES if name != "entry_cells"}
+    sources |= {"cdr_pnr": cdr_pnr(spark, data_dir), "fac_pnr": fac_pnr(spark, data_dir)}
+    return profile_text(reduce(DataFrame.unionByName, [text_values(df, name, text_columns(df)) for name, df in sources.items()]))

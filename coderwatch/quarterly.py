@@ -3,13 +3,15 @@ and the CSV publication of the hub-level reports."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import jobs
-from .operators.profile import profile_numbers
+from .operators.profile import profile_numbers, profile_text, text_columns, text_values
 from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, severity, visits
 from .session import work_dir
 from .sources import delivery, landing
@@ -77,8 +79,9 @@ class StagedInputs:
     def staged(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._done:
             path = f"{self.stage_dir}/{name}"
-            build().write.mode("overwrite").parquet(path)
-            self._done[name] = self.spark.read.parquet(path)
+            rows = build()
+            rows.write.parquet(path)
+            self._done[name] = self.spark.read.schema(rows.schema).parquet(path)
         return self._done[name]
 
     @property
@@ -125,15 +128,13 @@ class StagedInputs:
         return self.staged("suggested_code_listing", lambda: listing.suggested_code_listing(self.latest("code_listing")))
 
 
-# How each history report is built from the staged inputs of a run.
+#: How each report of a run is built from the staged inputs.
 RUN_REPORTS: dict[str, Callable[[StagedInputs], DataFrame]] = {
-    "pnr_consolidated": lambda s: s.consolidated,
     "fac_pnr": lambda s: s.facility_rates,
     "cdr_fac": lambda s: s.lead,
     "cdr_pnr": lambda s: s.coder_rates,
     "cdr_qry": lambda s: queries.coder_queries(s.queries),
     "fac_qry": lambda s: queries.facility_queries(s.queries),
-    "query_listing": lambda s: s.queries,
     "fac_pnr_dxpx": lambda s: code_pnr.facility_code_pnr(s.code_rows),
     "cdr_pnr_dxpx": lambda s: code_pnr.coder_code_pnr(s.code_rows),
     "cde_pnr_dxpx": lambda s: code_pnr.code_pnr(code_pnr.facility_code_pnr(s.code_rows)),
@@ -142,58 +143,67 @@ RUN_REPORTS: dict[str, Callable[[StagedInputs], DataFrame]] = {
     "cdr_entry": lambda s: entry.coder_entry(s.table("entry_cells")),
     "fac_entry": lambda s: entry.facility_entry(s.table("entry_cells"), s.lookup("facilities")),
     "cdr_hac": lambda s: hac.coder_hac(s.table("hac_export"), s.lead),
-    "visit_listing": lambda s: s.visits,
     "cdr_drg_apr_war": lambda s: severity.coder_war(s.severity, s.lead),
+    "cdr_cmi_fc": lambda s: cmi.case_mix_by_class(s.table("cmi_export")),
+    "cdr_cmi": lambda s: cmi.case_mix(cmi.case_mix_by_class(s.table("cmi_export"))),
+    "cdr_prod": lambda s: prod.coder_productivity(s.table("prod_export")),
     "cdr_drg_apr_avg": lambda s: severity.coder_severity_avg(s.severity),
     "cdr_drg_apr_slg": lambda s: severity.coder_slugging(s.severity),
     "cdr_drg_apr_stats": lambda s: severity.coder_severity_stats(s.severity, s.lead),
     "cdr_drg_ms": lambda s: visits.coder_ms_drg(s.visits, visits.ms_visits(visits.drg_long(s.visits))),
-    "cdr_cmi_fc": lambda s: cmi.case_mix_by_class(s.table("cmi_export")),
-    "cdr_cmi": lambda s: cmi.case_mix(cmi.case_mix_by_class(s.table("cmi_export"))),
-    "cdr_prod": lambda s: prod.coder_productivity(s.table("prod_export")),
-    "suggested_code_listing": lambda s: s.suggestions,
     "cdr_acct_rej": lambda s: listing.codes_per_visit(s.suggestions),
-    "export_validation": lambda s: pnr_files.export_validation(s.table("pnr_export")),
-    "period_profile": lambda s: pnr_files.period_profile(s.table("pnr_export")),
-    "cdr_pnr_profile": lambda s: profile_numbers(
-        s.coder_rates, ["period"], ("accepted", "all_suggested", "all_coded", "precision", "recall")),
-    "fac_pnr_profile": lambda s: profile_numbers(
-        s.facility_rates, ["period"], ("fac_accepted", "fac_suggested", "fac_coded", "fac_precision", "fac_recall")),
+}
+#: Made for the run's quarters only and not kept in a history.
+NOT_KEPT = ("cdr_drg_apr_avg", "cdr_drg_apr_slg", "cdr_drg_apr_stats", "cdr_drg_ms", "cdr_acct_rej")
+#: Histories that are profiled once the run's rows are in them, and their numeric columns.
+PROFILED = {
+    "cdr_pnr": ("accepted", "all_suggested", "all_coded", "precision", "recall"),
+    "fac_pnr": ("fac_accepted", "fac_suggested", "fac_coded", "fac_precision", "fac_recall"),
 }
 
 
 def quarterly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         periods: Sequence[str] | None = None, on_missing: str = "halt",
-                         keep_thru: str | None = None) -> DataFrame:
-    """Run every report block for ``periods`` (all by default) and store them in the history.
-
-    ``on_missing='halt'`` stops before any write when an expected file is missing;
-    ``'report'`` continues and lists the missing files in the returned manifest.
-    The exports are landed once (current rows only), shared inputs are staged once,
-    and each report replaces the run's periods in its history, those without rows
-    included. With ``keep_thru`` the histories let go of earlier periods. The
-    manifest has one row per report and period with the rows stored.
+                         periods: Sequence[str] | None = None, keep_thru: str | None = None, accept_gaps: bool = False) -> DataFrame:
+    """Run every report for ``periods`` (all by default); return a row per period and report.
+
+    The run halts before it writes anything if an expected file of its periods is
+    missing, unless ``accept_gaps`` is set. Each run has a folder of its own,
+    ``{out_dir}/runs/<id>``, with the list of missing files, the landed exports (current
+    rows only), inputs that several reports share, the reports that aren't kept, and the
+    profiles. Kept reports replace the run's periods in ``{out_dir}/history/<report>``,
+    those without rows included. With ``keep_thru`` the histories let go of earlier
+    periods. Then the coder and facility precision histories are profiled per period.
+
+    The rows returned have ``n_rows``, the report's rows in that period, and
+    ``missing_files``, the period's files that did not arrive.
     """
     out = (out_dir or work_dir(spark, "quarterly", jobs._dir_key(data_dir))).rstrip("/")
     missing = _only(delivery.missing_files(spark, data_dir), periods)
-    if on_missing == "halt":
+    if not accept_gaps:
         delivery.require_complete(missing)
-    landed = f"{out}/landed"
+    run = f"{out}/runs/{uuid.uuid4().hex}"
+    missing.write.parquet(f"{run}/missing_files")
+    landed = f"{run}/landed"
     landing.land_current_exports(spark, data_dir, landed)
     covered = periods if periods is not None else landing.landed_periods(spark, landed)
-    staged = StagedInputs(spark, landed, f"{out}/stage", periods)
-    manifest = missing.groupBy("period").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
-        F.lit("missing_files").alias("report"), "period", "n_rows"
-    )
+    staged = StagedInputs(spark, landed, f"{run}/stage", periods)
+    counts, histories = [], {}
     for name, build in RUN_REPORTS.items():
-        df = build(staged)
-        store = HistoryStore(spark, f"{out}/history/{name}", df.schema)
-        store.write(df, periods=covered)
-        if keep_thru is not None:
-            store.trim(keep_thru)
-        stored = store.read().where(F.col("period").isin(*covered))
-        counts = stored.groupBy("period").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("report"), "period", "n_rows"
-        )
-        manifest = manifest.unionByName(counts)
-    return manifest
+        rows = build(staged)
+        if name in NOT_KEPT:
+            rows.write.parquet(f"{run}/reports/{name}")
+            rows = spark.read.schema(rows.schema).parquet(f"{run}/reports/{name}")
+        else:
+            histories[name] = HistoryStore(spark, f"{out}/history/{name}", rows.schema)
+            rows = histories[name].read_run(histories[name].write(rows, periods=covered))
+            if keep_thru is not None:
+                histories[name].trim(keep_thru)
+        counts.append(rows.groupBy("period").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("report", F.lit(name)))
+    for name, numbers in PROFILED.items():
+        stored = histories[name].read()
+        profile_numbers(stored, ["period"], numbers).write.parquet(f"{run}/profiles/{name}_numbers")
+        profile_text(text_values(stored, name, text_columns(stored))).write.parquet(f"{run}/profiles/{name}_texts")
+    grid = spark.createDataFrame([(p, name) for p in covered for name in RUN_REPORTS], "period string, report string")
+    gaps = spark.read.schema(missing.schema).parquet(f"{run}/missing_files").groupBy("period").agg(F.count(F.lit(1)).alias("missing_files"))
+    found = grid.join(reduce(DataFrame.unionByName, counts), ["period", "report"], "left").join(gaps, "period", "left")
+    return found.select("period", "report", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "missing_files")])

@@ -66,8 +66,12 @@ class HistoryStore:
         held = (rows["run"] == newest["run"]) & rows["period"].eqNullSafe(newest["period"])
         return rows.join(newest, held, "left_semi").select(*self.schema.fieldNames())
 
-    def write(self, rows: DataFrame, mode: str = "replace", periods: Sequence[str] = ()) -> None:
-        """Store the periods present in ``rows``; other stored periods are untouched.
+    def read_run(self, run: str) -> DataFrame:
+        """The rows that one run has written."""
+        return self._rows().where(F.col("run") == run).select(*self.schema.fieldNames())
+
+    def write(self, rows: DataFrame, mode: str = "replace", periods: Sequence[str] = ()) -> str:
+        """Store the periods present in ``rows`` and return the run's name; other stored periods are untouched.
 
         ``periods`` names all periods that the run covers: in replace mode, those without
         new rows lose their stored ones.
@@ -89,6 +93,7 @@ class HistoryStore:
         # a single file, so either all periods of the run change hands or none
         (held.distinct().select("period", F.lit(run).alias("run"), F.lit(version).cast("bigint").alias("version"))
          .coalesce(1).write.mode("append").parquet(f"{self.path}/runs"))
+        return run
 
     def trim(self, keep_thru: str) -> None:
         """Let go of all stored periods before ``keep_thru``."""

@@ -7,10 +7,12 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from coderwatch.jobs import text_profile
 from coderwatch.functions.parse import parse_date, parse_number, round_percent
-from coderwatch.operators.profile import profile_numbers, profile_text
+from coderwatch.operators.profile import profile_numbers, profile_text, text_columns, text_values
 from coderwatch.operators.ranking import quantile_floor, sample_per_group, top_k, top_k_with_ties
 from coderwatch.operators.reshape import merge_union, pivot_wider, stack_by_name, unpivot_longer
+from coderwatch.sources.tables import read_current
 
 
 def test_stack_and_merge_union(spark):
@@ -65,8 +67,35 @@ def test_profile_numbers_and_text(spark):
     assert abs(r.mean - 7 / 3) < 1e-12 and abs(r.sd - statistics.stdev([1, 2, 4])) < 1e-12
     assert (r.p25, r.p50, r.p75) == (1.5, 2.0, 3.0)
     assert r.histogram == [1, 1, 1]
-    t = profile_text(df, ["period"], ["t"]).first()
-    assert (t.n, t.missing, t.min_length, t.max_length, t.empty, t.n_unique) == (4, 1, 0, 4, 1, 3)
+    t = profile_text(text_values(df, "rows", ["t"])).first()
+    assert (t.n, t.missing, t.min_chars, t.max_chars, t.empty, t.n_unique) == (4, 1, 0, 4, 1, 3)
+
+
+def plain_text_profile(rows: list[dict], source: str, columns: list[str]) -> set[tuple]:
+    periods = sorted({r["period"] for r in rows}, key=lambda p: tuple(map(int, p.split("."))))
+    out = set()
+    for c in columns:
+        values = {p: [r[c] for r in rows if r["period"] == p] for p in periods}
+        seen: set[str] = set()
+        for at, p in enumerate(periods):
+            own, before = {v for v in values[p] if v is not None}, {v for v in values[periods[at - 1]] if v is not None} if at else set()
+            size, missing = [len(v) for v in own], values[p].count(None)
+            out.add((source, p, c, len(values[p]), missing, len(values[p]) - missing, values[p].count(""), len(own),
+                     min(size, default=None), max(size, default=None), len(own - seen), len(before - own)))
+            seen |= own
+    return out
+
+
+def test_text_profile_equals_a_plain_count(spark, sf0001):
+    made_up = [("2018.10", "é", None), ("2018.9", "é", None), ("2018.9", "e ", None), ("2018.10", "", None), ("2019.1", "e ", None), ("2019.1", None, None)]
+    df = spark.createDataFrame(made_up, "period string, a string, b string")
+    current = {t: read_current(spark, sf0001, t) for t in ("pnr_export", "cmi_export")}
+    expected = plain_text_profile([r.asDict() for r in df.collect()], "made up", ["a", "b"])
+    assert set(map(tuple, profile_text(text_values(df, "made up", text_columns(df))).collect())) == expected
+    for name, table in current.items():
+        expected = plain_text_profile([r.asDict() for r in table.collect()], name, text_columns(table))
+        found = text_profile(spark, sf0001).where(F.col("source") == name).collect()
+        assert set(map(tuple, found)) == expected and len(found) == len(expected)
 
 
 def test_parse_number_date_and_percent(spark):

@@ -161,16 +161,47 @@ def test_landed_tables_skip_the_current_row_step(spark, sf0001, scratch):
     assert read_current(spark, out, "pnr_export").count() == read_current(spark, sf0001, "pnr_export").count()
 
 
-def test_quarterly_run_stores_each_report_like_its_job(spark, sf0001, scratch):
+def test_quarterly_run_keeps_each_report_like_its_job(spark, sf0001, scratch):
     from coderwatch import jobs
-    from coderwatch.quarterly import RUN_REPORTS, quarterly_report_run
-
-    out = f"{scratch}/run"
-    manifest = quarterly_report_run(spark, sf0001, out_dir=out, periods=["2018.2"], on_missing="report")
-    got = {(r.report, r.period): r.n_rows for r in manifest.collect()}
-    for name in ("cdr_pnr", "cdr_drg_apr_war", "cdr_drg_apr_stats", "cdr_drg_ms", "cdr_acct_rej", "suggested_code_listing", "fac_entry"):
-        stored = HistoryStore(spark, f"{out}/history/{name}", getattr(jobs, name)(spark, sf0001).schema).read()
+    from coderwatch.quarterly import NOT_KEPT, RUN_REPORTS, quarterly_report_run
+
+    run = lambda: sorted(map(tuple, quarterly_report_run(spark, sf0001, out_dir=scratch, periods=["2018.2", "2030.1"], accept_gaps=True).collect()))
+    found = run()
+    assert [(p, r) for p, r, _, _ in found] == sorted((p, r) for p in ("2018.2", "2030.1") for r in RUN_REPORTS)
+    gaps = missing_files(spark, sf0001).where("period = '2018.2'").count()
+    got = {(p, r): (n, missing) for p, r, n, missing in found}
+    assert all(got["2018.2", name][1] == gaps and got["2030.1", name] == (0, 0) for name in RUN_REPORTS)
+    for name in ("cdr_pnr", "cdr_drg_apr_war", "fac_entry", "cdr_acct_rej"):
         expect = getattr(jobs, name)(spark, sf0001).where(F.col("period") == "2018.2")
-        assert sorted(map(tuple, stored.select(*expect.columns).collect()), key=repr) == sorted(map(tuple, expect.collect()), key=repr)
-        assert got[(name, "2018.2")] == expect.count()
-    assert {r for r, _ in got} >= set(RUN_REPORTS)
+        assert got["2018.2", name][0] == expect.count()
+        if name not in NOT_KEPT:
+            stored = HistoryStore(spark, f"{scratch}/history/{name}", expect.schema)
+            assert sorted(map(tuple, stored.read().collect()), key=repr) == sorted(map(tuple, expect.collect()), key=repr)
+    assert len(os.listdir(f"{scratch}/history")) == len(RUN_REPORTS) - len(NOT_KEPT)
+    profiles = glob.glob(f"{scratch}/runs/*/profiles/cdr_pnr_texts")
+    assert {r["column_name"] for r in spark.read.parquet(*profiles).collect()} == {"coder_id", "ip_op", "dx_px", "lead_facility"}
+    assert run() == found
+
+
+def test_a_run_with_missing_files_halts_before_it_writes(spark, sf0001, scratch):
+    from coderwatch.quarterly import quarterly_report_run
+    from coderwatch.sources.delivery import DeliveryIncomplete
+
+    with pytest.raises(DeliveryIncomplete, match="missing"):
+        quarterly_report_run(spark, sf0001, out_dir=f"{scratch}/run")
+    assert not os.path.exists(f"{scratch}/run")
+
+
+def test_kept_reports_return_their_stored_rows(spark, sf0001, scratch):
+    from coderwatch import jobs, kept
+
+    names = [name for name, job in vars(kept).items() if hasattr(job, "__wrapped__")]
+    assert len(names) == 18
+    for name in names:
+        found = getattr(kept, name)(spark, sf0001, scratch)
+        expect = getattr(jobs, name)(spark, sf0001)
+        assert found.inputFiles() and all(f"{scratch}/{name}/rows/" in f for f in found.inputFiles())
+        assert found.dtypes == expect.dtypes
+    again = kept.cdr_pnr(spark, sf0001, scratch)
+    stored = kept.history_of(spark, sf0001, "cdr_pnr", again.schema, scratch).read()
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, jobs.cdr_pnr(spark, sf0001).collect()), key=repr)
