@@ -5,8 +5,8 @@ similar if their beginnings in that order share a shingle, which gives the candi
 To verify them, the order is cut into fragments: the overlap of two documents is counted
 fragment by fragment, in separate tasks, and summed per pair.
 
-A group of copies would have a pair for every two of its members. So each document is
-first compared with one other only: among the smallest documents of its shared shingles,
+A group of copies would have a pair for every two of its members. So documents with equal
+sets count as one, and each is first compared with one other only: among the smallest documents of its shared shingles,
 the one that most of them name. Documents that this leaves apart are compared with one
 other again, now chosen at random for each shingle. Pairs that are connected by then are
 left out, all others are compared: no link between groups is lost.
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coderwatch.llm.components import connected_components
@@ -58,7 +58,7 @@ def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
 def _each_set(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     hashes = WordHashes()
     for part in text_slices(batches, "text"):
-        if len(hashes) > 1_000_000:
+        if len(hashes) > 200_000:
             hashes.clear()
         yield part.column("doc"), [shingles(t, size, hashes) for t in part.column("text").to_pylist()]
 
@@ -127,12 +127,10 @@ def _fragments(docs: DataFrame, size: int, fragments: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, fragments: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough; equal sets need no count."""
-    sizes = lambda side: sets.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("whole").alias(f"whole_{side}"))
-    sized = pairs.join(sizes("a"), "a").join(sizes("b"), "b").where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    sized = staged(sized.withColumn("equal", (F.col("whole_a") == F.col("whole_b")) & (F.col("n_a") == F.col("n_b"))), "shingle-pairs")
-    open_ = sized.where("not equal").select("a", "b", "n_a", "n_b")
+    """The pairs (a, b) whose sets overlap enough."""
+    sizes = lambda side: sets.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"))
+    open_ = staged(pairs.join(sizes("a"), "a").join(sizes("b"), "b").where(
+        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), "shingle-pairs")
     needed = staged(open_.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "shingle-docs")
     needed = F.broadcast(needed) if needed.count() <= BROADCAST_ROWS else needed
     parts = staged(_fragments(docs.join(needed, "doc", "left_semi"), size, fragments), "shingle-fragments")
@@ -141,7 +139,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
         "a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
     total = counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     enough = total.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent)
-    return staged(enough.select("a", "b").unionByName(sized.where("equal").select("a", "b")), "shingle-links")
+    return staged(enough.select("a", "b"), "shingle-links")
 
 
 def _apart(shared: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,6 +150,31 @@ def _apart(shared: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
     return staged(grouped.join(several, "shingle").join(sets.select("doc", "n"), "doc"), "shingle-apart")
 
 
+def _least_shared(n: Column, m: Column, percent: int) -> Column:
+    """How many shingles similar sets of ``n`` and ``m`` share at their beginnings, at least.
+
+    What they share beyond the shorter beginning is at most the rest of that set.
+    """
+    rest = F.ceil(F.greatest(n, m) * percent / 100) - 1
+    return (n + m) * percent / (100 + percent) - rest
+
+
+def _with_sizes(apart: DataFrame, percent: int) -> DataFrame:
+    """The postings, once for each size (``other``) of sets in other groups that a document can still be similar to.
+
+    Sizes go by steps of 5 %. A document must share enough of its beginning with all sets
+    of that size together. Heavily changed copies don't, so they never meet a large group.
+    """
+    rows = apart.withColumn("size", F.floor(F.log("n") / F.log(F.lit(1.05))).cast("int"))
+    cells = rows.groupBy("shingle", F.col("size").alias("other")).agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
+    met = rows.join(cells, "shingle").where("(low <> group or high <> group)").where(
+        (F.col("most") * 100 >= F.col("n") * percent) & (F.col("least") * percent <= F.col("n") * 100))
+    met = met.groupBy("doc", "n", "other").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+    enough = F.least(*[_least_shared(F.col("n"), F.col(m), percent) for m in ("least", "most")])
+    return staged(rows.join(met.where(F.col("shared") >= enough).select("doc", "other"), "doc"), "shingle-sizes")
+
+
 def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, level_bits: int = 22, rounds: int = 3,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``key``, ``n_shingles`` and ``component_id``.
@@ -170,8 +193,11 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
         return found.join(own.select("row", "id"), "row").join(first, "component_id").select(
             F.col("id").alias(key), "n_shingles", F.col("first").alias("component_id"))
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = staged(_beginnings(rows, size, percent, _frequency_levels(rows, size, level_bits)), "shingle-sets")
-    postings = sets.select("doc", F.explode("first").alias("shingle")).repartition("shingle")  # one shuffle for the groups and the join
+    every = staged(_beginnings(rows, size, percent, _frequency_levels(rows, size, level_bits)), "shingle-sets")
+    equal = staged(every.where("n > 0").groupBy("whole", "n").agg(F.min("doc").alias("doc")), "shingle-classes")  # documents with equal sets, under the smallest key
+    sets = equal.select("doc", "n")
+    postings = every.join(sets.select("doc"), "doc", "left_semi").select("doc", F.explode("first").alias("shingle"))
+    postings = postings.repartition("shingle")  # one shuffle for the groups and the join
     shared = postings.groupBy("shingle").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last").drop("last")
     shared = staged(postings.join(shared, "shingle").select("shingle", "a", F.col("doc").alias("b")), "shingle-postings")
     tried = shared.where("a < b").groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
@@ -188,15 +214,15 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
         tried = tried.unionByName(named)
         apart = _apart(shared, links, sets)
 
-    other = apart.select("shingle", F.col("doc").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"))
-    rest = apart.join(other, "shingle").where((F.col("doc") < F.col("b")) & (F.col("group") != F.col("group_b"))
-                                              & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
-    # What two sets share beyond the shorter beginning is at most the rest of that set, so similar sets share enough at their beginnings.
-    rest_of = lambda n: F.ceil(F.col(n) * percent / 100) - 1
-    needed = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - F.greatest(rest_of("n"), rest_of("n_b"))
-    rest = rest.groupBy(F.col("doc").alias("a"), "b", "n", "n_b").count().where(F.col("count") >= needed)
+    sized = _with_sizes(apart, percent)
+    other = sized.select("shingle", F.col("doc").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"),
+                         F.col("size").alias("other"), F.col("other").alias("size"))
+    rest = sized.join(other, ["shingle", "size", "other"]).where((F.col("doc") < F.col("b")) & (F.col("group") != F.col("group_b"))
+                                                                 & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
+    rest = rest.groupBy(F.col("doc").alias("a"), "b", "n", "n_b").count().where(F.col("count") >= _least_shared(F.col("n"), F.col("n_b"), percent))
     rest = rest.select("a", "b").join(tried, ["a", "b"], "left_anti")
     links = links.unionByName(_similar(rest, sets, rows, size, percent, fragments))
-    final = connected_components(links).withColumnRenamed("id", "doc")
-    return sets.select("doc", "n").join(final, "doc", "left").select(
+    final = equal.join(connected_components(links).withColumnRenamed("id", "doc"), "doc", "left").select(
+        "whole", "n", F.coalesce("component", "doc").alias("component"))
+    return every.select("doc", "n", "whole").join(final, ["whole", "n"], "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
