@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coderwatch.llm.staging import has_repeated_keys, numbered, staged
+from coderwatch.llm.staging import free_names, has_repeated_keys, numbered, staged
 
 
 def _ranked(keys: DataFrame, columns: list[str]) -> DataFrame:
@@ -68,7 +68,9 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_i
     treated like documents of their own, one after the other.
     """
     if has_repeated_keys(docs, key):
-        return remove_repeated_runs(numbered(docs, key, "_row"), min_words, "_row", text).drop("_row")
+        row, = free_names(docs, "row")
+        return remove_repeated_runs(numbered(docs, key, row), min_words, row, text).drop(row)
+    own_doc, own_gone, own_lines = free_names(docs, "doc", "gone", "lines")
     full = F.filter(F.split(F.col(text), "\n"), lambda x: F.trim(x) != "")
     lines = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(full).alias("pos", "line"))
     lines = lines.select("doc", F.col("pos").cast("long").alias("pos"), F.xxhash64("line").alias("line_a"), F.hash("line").alias("line_b"),
@@ -90,11 +92,11 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_i
              .where("copies > 1").drop("copies"))
     later = named.join(first, ["n", "head", "tail"]).where(F.struct("doc", "start") != F.col("first"))
     gone = (later.groupBy("doc").agg(F.collect_set(F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))).alias("runs"))
-            .select(F.col("doc").alias("_doc"), F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["end"])))).alias("_gone")))
+            .select(F.col("doc").alias(own_doc), F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["end"])))).alias(own_gone)))
 
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone")), lambda i: F.get("_lines", i))
-    joined = docs.drop("lines_removed").join(gone, F.col(key) == F.col("_doc"), "left")
-    joined = joined.withColumn("_lines", F.when(F.col("_gone").isNotNull(), full))
-    columns = [F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(f"`{c}`")
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(own_lines) - 1), F.col(own_gone)), lambda i: F.get(own_lines, i))
+    joined = docs.drop("lines_removed").join(gone, F.col(key) == F.col(own_doc), "left")
+    joined = joined.withColumn(own_lines, F.when(F.col(own_gone).isNotNull(), full))
+    columns = [F.when(F.col(own_gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(f"`{c}`")
                for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("lines_removed"))
+    return joined.select(*columns, F.when(F.col(own_gone).isNull(), 0).otherwise(F.size(own_gone)).alias("lines_removed"))

@@ -1,7 +1,7 @@
 """Benchmark decontamination with a distributed positional inverted index.
 
 Every document's words that occur in test items are stored as postings: the word's
-number and its positions. The index is split by document, so a search needs no shuffle.
+number and its positions. The index is stored, split by document, so a search needs no shuffle.
 A test window is looked up from its rarest term: the term's postings, shifted by its
 offset in the window, give the possible starts, and the postings of the next rarer
 terms, shifted likewise, are intersected with them until all terms agree.
@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coderwatch.llm.staging import list_array, text_slices, with_fields
+from coderwatch.llm.staging import list_array, staged, text_slices, with_fields
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -38,8 +39,9 @@ class TestWindows:
     items: list[list[int]]  # per window the items that hold it
 
     @classmethod
-    def build(cls, items: list[tuple[int, str | None]], window: int) -> TestWindows:
-        vocabulary: dict[bytes, int] = {}
+    def build(cls, items: list[tuple[int, str | None]], window: int, vocabulary: dict[bytes, int] | None = None) -> TestWindows:
+        """Windows of ``window`` words; words get the numbers of ``vocabulary``, new ones are added to it."""
+        vocabulary = {} if vocabulary is None else vocabulary
         found: dict[tuple[int, ...], dict[int, None]] = {}
         for item, text in items:
             numbers = [vocabulary.setdefault(w, len(vocabulary)) for w in words(text or "")]
@@ -53,9 +55,19 @@ class TestWindows:
         return cls(vocabulary, terms, np.fromiter(map(len, found), np.int64, len(found)), [list(x) for x in found.values()])
 
 
-def build_postings(docs: DataFrame, windows: TestWindows, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _vocabulary(items: DataFrame) -> dict[bytes, int]:
+    """A number for every word of the items."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            yield pa.record_batch({"word": pa.array(list({w for t in part.column("text").to_pylist() for w in words(t)}), pa.binary())})
+
+    found = items.select("text").mapInArrow(distinct, "word binary").distinct().collect()
+    return {bytes(r["word"]): number for number, r in enumerate(found)}
+
+
+def build_postings(docs: DataFrame, vocabulary: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its number of words and its postings, as parallel arrays of term and position."""
-    vocabulary = windows.vocabulary
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     schema = with_fields(rows.select("doc_id"), "n_words long, terms array<int>, positions array<int>")
 
@@ -164,24 +176,30 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, slac
     """Where test items occur in documents.
 
     Returns ``doc_id``, ``n_words``, ``hits``, ``items`` (see :func:`search_postings`) and
-    ``n_hit``, the words inside any occurrence. Test items are read in blocks of about
-    ``block_chars`` characters, each searched over all documents, so neither the driver
-    nor a task holds a larger test set at once. An item shorter than ``window`` words is
-    one window; items and documents without words match nothing. A repeated item id
-    counts once; an item without an id is searched but not listed.
+    ``n_hit``, the words inside any occurrence. The documents' postings are built and
+    stored once. Test items are read in blocks of about ``block_chars`` characters, each
+    searched in the stored postings, so neither the driver nor a task holds the windows of
+    a larger test set at once. An item shorter than ``window`` words is one window; items
+    and documents without words match nothing. A repeated item id counts once; an item
+    without an id is searched but not listed. Rows that repeat a document id are searched
+    and returned each on its own.
     """
     tests = items.select(F.col(item).cast("long").alias("item"), F.col(text).alias("text")).where("text is not null")
-    total = tests.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-total // block_chars) or 1
-    found = None
+    blocks = -(-(tests.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars) or 1
+    vocabulary = _vocabulary(tests)
+    postings = staged(build_postings(docs, vocabulary, key, text), "postings")
+    postings = postings.withColumn("doc_id", F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id")))
+    parts = []
     for block in range(blocks):
-        own = tests.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else tests
-        windows = TestWindows.build([(r["item"], r["text"]) for r in own.collect()], window)
-        part = search_postings(build_postings(docs, windows, key, text), windows, slack)
-        found = part if found is None else found.unionByName(part)
+        own = tests.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        windows = TestWindows.build([(r["item"], r["text"]) for r in own.collect()], window, vocabulary)
+        part = search_postings(postings, windows, slack)
+        parts.append(part.where(F.size("hits") > 0) if block else part)
+    found = parts[0]
     if blocks > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-                                            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        found = reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    found = found.withColumn("doc_id", F.col("doc_id.id"))
     covered = F.aggregate(F.array_sort("hits"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, x: F.struct(
         (a["n"] + F.greatest(F.lit(0), x["end"] - F.greatest(a["end"], x["start"]))).alias("n"),
         F.greatest(a["end"], x["end"]).alias("end")))

@@ -36,6 +36,12 @@ def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
     return staged(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Column names that ``df`` doesn't have: ``names``, with further underscores in front where needed."""
+    taken = {c.lower() for c in df.columns}
+    return ["_" * next(i for i in range(len(taken) + 1) if "_" * i + name not in taken) + name for name in names]
+
+
 def with_fields(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` with further nullable fields, given as DDL."""
     return StructType(df.schema.fields + StructType.fromDDL(fields).fields)

@@ -74,6 +74,12 @@ def test_repeated_rows_lose_their_repeated_runs(spark):
     assert sorted((r["doc_id"], r["text"]) for r in found) == [(1, "a b c\nd e f\nx"), (2, ""), (2, "y")]
 
 
+def test_columns_named_like_those_of_the_work_pass_through(spark):
+    rows = [(1, "a b c\nd e f", 7, 8, 9, 6), (2, "y\na b c\nd e f", 7, 8, 9, 6), (2, "z", 7, 8, 9, 6)]
+    found = remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string, doc int, _doc int, gone int, row int"), min_words=6)
+    assert sorted(map(tuple, found.collect())) == [(1, "a b c\nd e f", 7, 8, 9, 6, 0), (2, "y", 7, 8, 9, 6, 2), (2, "z", 7, 8, 9, 6, 0)]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     pick = random.Random(2)
     base = [[pick.choice("abcdefghij") + str(pick.randrange(9)) for _ in range(80)] for _ in range(4)]

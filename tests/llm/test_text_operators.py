@@ -168,12 +168,15 @@ def test_phrases_against_plain_search(spark, block_chars):
                                spark.createDataFrame(list(items.items()), "item_id long, text string"), window=4, block_chars=block_chars)
     got = {r["doc_id"]: (r["n_hit"], set(r["items"])) for r in found.collect()}
     assert got == {i: plain_contamination(t, items, 4) for i, t in docs.items()}
+    again = find_contamination(spark.createDataFrame([(1, docs[0]), (1, docs[0]), (1, docs[1]), (None, docs[2])], "doc_id long, text string"),
+                               spark.createDataFrame(list(items.items()), "item_id long, text string"), window=4, block_chars=block_chars)
+    assert sorted(r["n_hit"] for r in again.collect()) == sorted(got[i][0] for i in (0, 0, 1, 2))
 
 
 def test_words_near_their_places_match_with_slack(spark):
     docs = spark.createDataFrame([(1, "one two x three four"), (2, "one three")], "doc_id long, text string")
     windows = TestWindows.build([(7, "one two three four")], 4)
-    hits = lambda slack: {r["doc_id"]: r["items"] for r in search_postings(build_postings(docs, windows), windows, slack).collect()}
+    hits = lambda slack: {r["doc_id"]: r["items"] for r in search_postings(build_postings(docs, windows.vocabulary), windows, slack).collect()}
     assert hits(0) == {1: [], 2: []} and hits(1) == {1: [7], 2: []}
 
 
