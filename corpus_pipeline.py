@@ -15,7 +15,7 @@ from coderwatch.llm.phrase_index import find_contamination
 from coderwatch.llm.piece_encoding import round_trip
 from coderwatch.llm.queries import piece_model
 from coderwatch.llm.shingle_join import near_duplicate_texts
-from coderwatch.llm.staging import has_repeated_keys, numbered, staged
+from coderwatch.llm.staging import free_names, has_repeated_keys, numbered, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     """Keep the document with the smallest id of every group of near duplicates, and one row of it."""
     key, rows = "doc_id", docs
     if has_repeated_keys(docs, key):
-        key, rows = "_row", numbered(docs, key, "_row")
+        key, = free_names(docs, "row")
+        rows = numbered(docs, "doc_id", key)
     groups = near_duplicate_texts(rows, key=key).where(F.col("component_id") == F.col(key)).select(key)
     return rows.join(groups, key, "left_semi").select(*docs.columns)
 
