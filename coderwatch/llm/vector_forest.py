@@ -1,118 +1,86 @@
-"""Near-duplicate embeddings, found by a tree of projections.
-
-Vectors are split again and again along a direction that separates them. Linked vectors
-lie at most a fixed distance apart, so all that lie within half of it from a split go to
-both sides: every linked pair shares a leaf. Vectors that no direction separates stay in
-one leaf, which is compared in pairs of blocks, each a task of its own. Links are exact
-cosines and are united into components. The tree is fitted to a bounded sample, but
-every vector is sent through it.
+"""Near-duplicate embeddings, found by a forest of random projections.
+
+Each tree splits the vectors again and again by their places along random directions.
+Vectors close to a split go to both sides, so that a tree rarely parts two linked vectors,
+and several trees hardly ever part the same two. Vectors are compared within leaves, links
+are exact cosines, and they are united into components. Groups too dense to be split stay
+in one leaf, which is compared in pairs of blocks, each a task of its own. Trees grow
+level by level as tables: no vector, node or leaf is held by the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coderwatch.llm.components import connected_components
-from coderwatch.llm.staging import staged
+from coderwatch.llm.staging import list_array, staged
 
-#: A node of the tree: its direction, the lower and upper bound of the overlap, and its two children.
-Node = tuple[np.ndarray, float, float, str, str]
+#: Random directions of a tree, and how many of them a node chooses its split from.
+DIRECTIONS, CHOICES = 32, 4
+#: A node is split at one of these shares of its vectors, if that leaves at most ``WORTH`` of the comparisons.
+SHARES, WORTH = [i / 20 for i in range(1, 20)], 0.8
 
 
 def _matrix(column: pa.ListArray, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(rows, -1)
 
 
-def _grow(name: str, x: np.ndarray, expected: float, leaf: int, reach: float, nodes: dict[str, Node]) -> None:
-    """Split a node until its share of the sample stands for at most ``leaf`` vectors, as long as that saves comparisons."""
-    if expected <= leaf or len(x) < 16:
-        return
-    pick = np.random.default_rng(list(name.encode()))
-    best, least_work = None, 0.8 * len(x) ** 2
-    for a, b in pick.integers(len(x), size=(16, 2)):
-        length = np.linalg.norm(x[a] - x[b])
-        if length <= reach:
-            continue
-        direction = (x[a] - x[b]) / length
-        at = np.sort(x @ direction)
-        middle = np.quantile(at, np.linspace(0.1, 0.9, 17))
-        left, right = np.searchsorted(at, middle + reach / 2, "right"), len(x) - np.searchsorted(at, middle - reach / 2)
-        work = left.astype(float) ** 2 + right.astype(float) ** 2
-        if work.min() < least_work:
-            best, least_work = (direction, float(middle[work.argmin()])), work.min()
-    if best is None:
-        return
-    direction, cut = best
-    low, high = cut - reach / 2, cut + reach / 2
-    nodes[name] = (direction, low, high, name + "0", name + "1")
-    at = x @ direction
-    for child, own in ((name + "0", x[at <= high]), (name + "1", x[at >= low])):
-        _grow(child, own, expected * len(own) / len(x), leaf, reach, nodes)
-
-
-def _leaves(x: np.ndarray, roots: list[str], nodes: dict[str, Node]) -> tuple[np.ndarray, list[str]]:
-    """Row numbers and the leaves they reach; a row is listed once for each leaf."""
-    rows, names, open_ = [], [], [(r, np.flatnonzero(np.array(roots) == r)) for r in sorted(set(roots))]
-    while open_:
-        name, own = open_.pop()
-        if not len(own):
-            continue
-        if name not in nodes:
-            rows.append(own)
-            names += [name] * len(own)
-            continue
-        direction, low, high, left, right = nodes[name]
-        at = x[own] @ direction
-        open_ += [(left, own[at <= high]), (right, own[at >= low])]
-    return np.concatenate(rows) if rows else np.empty(0, int), names
-
-
-def tree_leaves(vectors: DataFrame, leaf: int, reach: float, sample_rows: int) -> DataFrame:
-    """Add ``leaves``, the sorted names of all leaves a vector reaches, to rows of (id, root, unit).
-
-    While a leaf holds more than ``leaf`` vectors it is split further, from a new sample of
-    about ``sample_rows`` vectors of such leaves. Leaves that no direction separates stay whole.
-    Vectors at most ``reach`` apart share a leaf.
-    """
-    nodes: dict[str, Node] = {}
-    schema = "id long, leaves array<string>"
+def _places(vectors: DataFrame, trees: int, reach: float) -> DataFrame:
+    """Every vector of (id, root, unit) once per tree: (id, leaf, at), with its places along the tree's directions.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Places are in units of ``reach``. Those of two vectors that far apart differ by a
+    normally distributed number with a standard deviation of one.
+    """
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            roots, ids = batch.column("root").to_pylist(), batch.column("id")
-            found: list[list[str]] = [[] for _ in roots]
             sizes = np.diff(batch.column("unit").offsets.to_numpy())
             for size in np.unique(sizes):  # vectors of one dimension at a time
-                same = np.flatnonzero(sizes == size)
-                x = _matrix(batch.column("unit").take(pa.array(same)), len(same))
-                rows, names = _leaves(x, [f"{roots[i]}:" for i in same], nodes)
-                for row, name in zip(same[rows], names):
-                    found[row].append(name)
-            yield pa.record_batch({"id": ids, "leaves": pa.array([sorted(f) for f in found], pa.list_(pa.string()))})
-
-    tried: set[str] = set()
+                own = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                x, roots = _matrix(own.column("unit"), own.num_rows), own.column("root").to_pylist()
+                for tree in range(trees):
+                    at = x @ np.random.default_rng([tree, int(size)]).standard_normal((size, DIRECTIONS)) / reach
+                    yield pa.record_batch({
+                        "id": own.column("id"), "leaf": pa.array([f"{tree}/{r}:" for r in roots], pa.string()),
+                        "at": list_array(at.ravel(), np.full(len(x), DIRECTIONS), pa.float32())})
+
+    return vectors.select("id", "root", "unit").mapInArrow(project, "id long, leaf string, at array<float>")
+
+
+def _best_split(quantiles: Column, direction: int, overlap: float) -> Column:
+    """The cut among a node's quantiles that leaves the fewest comparisons, as struct(work, direction, cut)."""
+    share = lambda near: (F.size(F.filter(quantiles, near)) + 0.5) / (len(SHARES) + 1)
+    work = lambda cut: F.pow(share(lambda v: v <= cut + overlap), 2) + F.pow(share(lambda v: v >= cut - overlap), 2)
+    return F.array_min(F.transform(quantiles, lambda cut: F.struct(work(cut).alias("work"), F.lit(direction).alias("direction"), cut.alias("cut"))))
+
+
+def forest_leaves(vectors: DataFrame, leaf: int, reach: float, trees: int, overlap: float = 1.0) -> DataFrame:
+    """(id, leaf) for every leaf that a vector of (id, root, unit) reaches; vectors of different roots share none.
+
+    Nodes of more than ``leaf`` vectors are split while that saves comparisons. Vectors
+    within ``overlap`` of a cut go to both sides. Roots that stay whole are listed for one tree only.
+    """
+    rows, finished, level = staged(_places(vectors, trees, reach), "places"), [], 0
     while True:
-        placed = vectors.select("id", "root", "unit").mapInArrow(place, schema)
-        large = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().where(F.col("count") > leaf)
-        sizes = {r["leaf"]: r["count"] for r in large.collect() if r["leaf"] not in tried}
-        if not sizes:
-            return placed
-        tried |= sizes.keys()
-        share = min(1.0, sample_rows / sum(sizes.values()))
-        sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-        rows = sample.join(sample.select("id", "root", "unit").mapInArrow(place, schema), "id").select("leaves", "unit").collect()
-        members: dict[str, list[list[float]]] = {}
-        for r in rows:
-            for name in r["leaves"]:
-                if name in sizes:
-                    members.setdefault(name, []).append(r["unit"])
-        for name, own in members.items():
-            _grow(name, np.array(own, float), sizes[name], leaf, reach, nodes)
+        turn = [(level * CHOICES + i) % DIRECTIONS for i in range(CHOICES)]
+        quantiles = [F.percentile_approx(F.col("at")[d], SHARES, 1000).alias(f"q{d}") for d in turn]
+        nodes = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), *quantiles).where(F.col("n") > leaf)
+        cuts = nodes.select("leaf", F.least(*[_best_split(F.col(f"q{d}"), d, overlap) for d in turn]).alias("split")).where(F.col("split.work") < WORTH)
+        place = F.get("at", F.col("split.direction"))
+        sides = F.array(F.when(place <= F.col("split.cut") + overlap, "0"), F.when(place >= F.col("split.cut") - overlap, "1"))
+        sides = F.when(F.col("split").isNull(), F.array(F.lit(""))).otherwise(F.array_compact(sides))
+        rows = rows.join(cuts, "leaf", "left").select("id", "leaf", "at", F.col("split").isNotNull().alias("open"), F.explode(sides).alias("side"))
+        rows = staged(rows.select("id", F.concat("leaf", "side").alias("leaf"), "at", "open"), "places")
+        done = rows.where("not open").select("id", "leaf")
+        finished.append(done if level else done.where(F.col("leaf").startswith("0/")))
+        rows, level = rows.where("open").select("id", "leaf", "at"), level + 1
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
 
 
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -170,8 +138,8 @@ def _compare_blocks(table: pa.Table, least: float) -> pa.Table:
     return pa.table({"id": ids[linked], "other": ids[root[linked]], "links": links[linked]})
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, leaf: int = 1500, block: int = 8192,
-                           sample_rows: int = 20_000, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, leaf: int = 1500, block: int = 8192, trees: int = 3,
+                           key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """Per vector ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link if their labels are equal and not null and their cosine, in double
@@ -179,8 +147,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, leaf: int =
     ``component_id`` is the smallest key reachable by links, ``kept`` marks that vector.
     Vectors that are null, zero or hold null or non-finite numbers link with nothing, nor
     do vectors of different lengths. Equal vectors are compared once, so a large group of
-    copies costs no more than one vector. Every link is found. Leaves of more than
-    ``block`` vectors are compared in pairs of blocks of about that size.
+    copies costs no more than one vector. Up to ``leaf`` vectors of a label are compared
+    directly. Of more, a link is missed if each of the ``trees`` parts its two vectors.
+    Leaves of more than ``block`` vectors are compared in pairs of blocks of about that size.
     """
     x = F.col(vector).cast("array<double>")
     rows = vectors.select(F.col(key).alias("id"), F.col(label).alias("label"), x.alias("x"))
@@ -194,14 +163,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, leaf: int =
     distinct = staged(usable.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("root").alias("root"),
                                                  F.first(unit).alias("unit")), "vectors")
     reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-6  # unit vectors of that cosine lie so far apart; the rest is for rounding
-    placed = staged(tree_leaves(distinct, leaf, reach, sample_rows), "leaves")
-    members = placed.select("id", "leaves", F.explode("leaves").alias("leaf"))
+    members = staged(forest_leaves(distinct, leaf, reach, trees), "leaves")
+    reached = members.groupBy("id").agg(F.collect_list("leaf").alias("leaves"))
     large = members.groupBy("leaf").count().where(F.col("count") > block).select("leaf", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    members = members.join(F.broadcast(large), "leaf", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    members = members.join(large, "leaf", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     members = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = distinct.join(members, "id").select("id", "n", "unit", "leaves", "leaf", "block", F.least("block", "with").alias("one"),
-                                                  F.greatest("block", "with").alias("two"))
+    members = distinct.join(reached, "id").join(members, "id").select("id", "n", "unit", "leaves", "leaf", "block", F.least("block", "with").alias("one"),
+                                                                      F.greatest("block", "with").alias("two"))
     found = members.groupBy("leaf", "one", "two").applyInArrow(lambda t: _compare_blocks(t, least), "id long, other long, links long")
     found = staged(found, "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coderwatch.llm.components import connected_components
 from coderwatch.llm.line_runs import remove_repeated_runs
 from coderwatch.llm.shingle_join import near_duplicate_texts
-from coderwatch.llm.vector_forest import near_duplicate_vectors
+from coderwatch.llm.vector_forest import forest_leaves, near_duplicate_vectors
 from coderwatch.llm.warc import read_warc, write_warc
 
 
@@ -133,6 +133,22 @@ def test_every_link_of_a_dense_group_is_counted(spark):
         assert all(r["component_id"] == 0 for r in found if groups[r["vec_id"]] == 0)
 
 
+def test_a_forest_compares_few_pairs_and_keeps_linked_ones_together(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((4000, 64))
+    x = np.concatenate([x, x[:400] + rng.standard_normal((400, 64)) * 0.15])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, "0/64", v) for i, v in enumerate(unit.tolist())], "id long, root string, unit array<double>")
+    leaves = {}
+    for r in forest_leaves(rows, leaf=300, reach=0.2, trees=3).collect():
+        leaves.setdefault(r["leaf"], set()).add(r["id"])
+    assert set().union(*leaves.values()) == set(range(len(x)))
+    assert sum(len(own) ** 2 for own in leaves.values()) < 0.6 * len(x) ** 2
+    linked = [i for i in range(400) if unit[i] @ unit[4000 + i] >= 0.98]
+    together = sum(any({i, 4000 + i} <= own for own in leaves.values()) for i in linked)
+    assert len(linked) > 300 and together >= 0.99 * len(linked)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
