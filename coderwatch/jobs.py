@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.profile import profile_text, text_columns, text_values
-from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, scorecards, severity, totals, trends, visits
+from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, research, scorecards, severity, totals, trends, visits
 from .session import work_dir
 from .sources import delivery, landing
 from .sources.deliveries import land_delivery
@@ -31,6 +31,13 @@ def _dir_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared checkpoint folder, for reports that read it several times."""
+    path = work_dir(df.sparkSession, "stored", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _facilities(spark, d):
     return read_table(spark, d, "facilities")
 
@@ -480,6 +487,34 @@ def unmatched_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.unmatched_facilities(sources, _facilities(spark, data_dir))
 
 
+# --- research of outliers ---------------------------------------------------------------
+
+def visit_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit its coder, facility, severity and stay, beside its physician queries and suggested codes."""
+    return research.visit_record(visit_listing(spark, data_dir), read_current(spark, data_dir, "query_export", queries.QUERY_INPUT),
+                                 suggested_code_listing(spark, data_dir), _facilities(spark, data_dir))
+
+
+def accepted_instead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which codes coders accept on visits where they refuse another one, against chance."""
+    return research.accepted_instead(_stored(research.code_outcomes(suggested_code_listing(spark, data_dir)), "code-outcomes"))
+
+
+def severity_given_drg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity that coders and facilities capture, against that of all visits with the same DRGs."""
+    vl = visit_listing(spark, data_dir)
+    return research.severity_given_drg(visits.apr_visits(visits.drg_long(vl), read_table(spark, data_dir, "apr_weights")), vl)
+
+
+def coder_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person of the exports, and whose figures the reports file under a nickname or merge."""
+    columns = dict.fromkeys(("pnr_export", "code_pnr_export"), "reviewer") | {"query_export": "query_author_1"}
+    columns |= dict.fromkeys(("hac_export", "visit_export", "cmi_export", "prod_export", "code_listing"), "coder")
+    exports = {name: (read_latest(spark, data_dir, name), column) for name, column in columns.items()}
+    exports["entry_cells"] = entry_method_long(spark, data_dir).where(F.col("entity_kind") == "cdr"), "entity"
+    return research.coder_directory(_stored(research.coder_labels(exports), "coder-labels"))
+
+
 # --- landing, delivery and history ----------------------------------------------------
 
 def current_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

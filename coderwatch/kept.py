@@ -53,3 +53,4 @@ cdr_drg_apr_war = kept(jobs.cdr_drg_apr_war)
 cdr_cmi_fc = kept(jobs.cdr_cmi_fc)
 cdr_cmi = kept(jobs.cdr_cmi)
 cdr_prod = kept(jobs.cdr_prod)
+visit_record = kept(jobs.visit_record)

@@ -22,6 +22,11 @@ def _query_rows(current: DataFrame) -> DataFrame:
     return current.where(F.coalesce(F.trim("visit_id"), F.lit("")) != "")
 
 
+def sent_queries(current: DataFrame) -> DataFrame:
+    """Queries that were sent and not withdrawn, answered or not."""
+    return _query_rows(current).where(~F.trim("provider_response").eqNullSafe(WITHDRAWN))
+
+
 def query_listing(current: DataFrame, facilities: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """One row per answered query without patient identifiers.
 
@@ -73,7 +78,7 @@ def facility_queries(listing: DataFrame) -> DataFrame:
 def provider_query_patterns(current: DataFrame) -> DataFrame:
     """Per queried physician and period: queries sent, answered, agreed and answered by someone else."""
     resp = F.trim("provider_response")
-    d = _query_rows(current).where(~resp.eqNullSafe(WITHDRAWN))
+    d = sent_queries(current)
     q_name, q_id = split_provider("queried_provider")
     _, r_id = split_provider("responding_provider")
     d = d.select("period", q_name.alias("name"), q_id.alias("queried_md_id"), r_id.alias("resp_md_id"),
