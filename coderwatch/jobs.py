@@ -623,6 +623,13 @@ def workbook_landing(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return land_delivery(spark.read.parquet(f"{data_dir}/workbook_files.parquet"), out)
 
 
+def new_quarter_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the delivered workbooks through every kept report; return control totals of all quarters."""
+    from .quarterly import new_quarter_run as run
+
+    return run(spark, data_dir, spark.read.parquet(f"{data_dir}/workbook_files.parquet"), out_dir)
+
+
 def printed_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report files whose rows don't add up to the totals they print."""
     current = lambda name, *columns: read_current(spark, data_dir, name, list(columns))

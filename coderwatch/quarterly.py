@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import jobs
-from .operators.profile import profile_numbers, profile_text, text_columns, text_values
+from .operators.profile import control_totals, profile_numbers, profile_text, text_columns, text_values
 from .plans import cmi, code_pnr, entry, hac, listing, pnr, pnr_files, prod, queries, severity, visits
 from .session import work_dir
 from .sources import delivery, landing
 from .sources.csv_sink import write_report_csv, written_counts
+from .sources.deliveries import land_delivery
 from .sources.history import HistoryStore
 from .sources.tables import read_current, read_latest, read_table
 
@@ -207,3 +208,34 @@ def quarterly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None
     gaps = spark.read.schema(missing.schema).parquet(f"{run}/missing_files").groupBy("period").agg(F.count(F.lit(1)).alias("missing_files"))
     found = grid.join(reduce(DataFrame.unionByName, counts), ["period", "report"], "left").join(gaps, "period", "left")
     return found.select("period", "report", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "missing_files")])
+
+
+def new_quarter_run(spark: SparkSession, data_dir: str, files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Take delivered workbooks through every kept report into the histories; return control totals.
+
+    ``files`` (path, exported_at, content) are landed and added to the exports of
+    ``data_dir``, which stay as they are. Files delivered again replace their earlier
+    export. The kept reports are then made for all periods, so that the new quarter can be
+    compared with earlier ones, and replace those periods in ``{out_dir}/history/<report>``.
+
+    Each run has a folder of its own, ``{out_dir}/runs/<id>``: ``delivery`` with the landed
+    workbooks and the list of damaged and misnamed ones, ``landed`` with all exports,
+    ``missing_files`` of the delivered periods, and ``control_totals``, the rows returned:
+    per period, report and numeric column the number of rows, of values and their sum.
+    """
+    out = (out_dir or work_dir(spark, "new_quarter", jobs._dir_key(data_dir))).rstrip("/")
+    run = f"{out}/runs/{uuid.uuid4().hex}"
+    landed = f"{run}/landed"
+    delivered = land_delivery(files, f"{run}/delivery").select("period").distinct()
+    landing.land_current_exports(spark, data_dir, landed, deliveries=(f"{run}/delivery",))
+    delivery.missing_files(spark, landed).join(delivered, "period", "left_semi").write.parquet(f"{run}/missing_files")
+    covered, staged, totals = landing.landed_periods(spark, landed), StagedInputs(spark, landed, f"{run}/stage", None), []
+    for name, build in RUN_REPORTS.items():
+        if name not in NOT_KEPT:
+            rows = build(staged)
+            history = HistoryStore(spark, f"{out}/history/{name}", rows.schema)
+            stored = history.read_run(history.write(rows, periods=covered))
+            totals.append(control_totals(stored, "period", leave_out=("hub", "row_no")).withColumn("report", F.lit(name)))
+    found = reduce(DataFrame.unionByName, totals).select("period", "report", "column_name", "n_rows", "filled", "total")
+    found.write.parquet(f"{run}/control_totals")
+    return spark.read.schema(found.schema).parquet(f"{run}/control_totals")
