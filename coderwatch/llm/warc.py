@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import re
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -10,7 +13,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition,
+                                    WriterCommitMessage)
+from pyspark.sql.types import StructType
 
 END = "\r\n"
 SMALLEST_REVISIT = 100
@@ -23,12 +28,12 @@ HEADERS = {"record_id": b"warc-record-id", "record_type": b"warc-type", "target_
 
 def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
                date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one HTTP record per page to gzipped WARC files in the new folder ``path``.
+    """Write one HTTP record per page to WARC files in the new folder ``path``, each record a gzip member of its own.
 
     Pages with equal payloads of at least 100 bytes are stored once: the smallest key is
     the response and the others are revisits that refer to it. A null ``html`` is an empty
-    payload, a null ``url`` leaves the target out. Spark writes the files, so ``path`` can
-    be in any of its file systems and a lost task is simply written again.
+    payload, a null ``url`` leaves the target out. A lost task is written again, and files
+    count once all tasks are done.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
@@ -49,8 +54,14 @@ def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "ur
         line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         line("WARC-Refers-To", F.when(revisit, record(F.col("first")))),
         line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", F.octet_length("block").cast("string")),
-        F.lit(END), "block")
-    rows.withColumn("block", block).select(value.alias("value")).write.option("lineSep", END * 2).option("compression", "gzip").text(path)
+        F.lit(END), "block", F.lit(END * 2))
+    pages.sparkSession.dataSource.register(WarcSource)
+    rows.withColumn("block", block).select(value.alias("record")).write.format("warc").mode("append").save(path)
+
+
+def _folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it; the names that Spark has for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
 def _fields(stream: io.BufferedReader) -> tuple[dict[bytes, bytes], int]:
@@ -117,14 +128,14 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[ArchiveFile]:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = _folder(self.path)
         found = files.get_file_info(fs.FileSelector(root, recursive=True))
         return [ArchiveFile(f.path) for f in found if f.is_file and f.size and f.base_name[0] not in "._"]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
-        files, _ = fs.FileSystem.from_uri(self.path)
+        files, _ = _folder(self.path)
         columns = {c: pa.string() for c in HEADERS} | {"payload_bytes": pa.int64(), "payload": pa.binary()}
         rows, size = [], 0
         with files.open_input_stream(partition.path, compression="detect", buffer_size=1 << 20) as raw:
@@ -137,8 +148,39 @@ class WarcReader(DataSourceReader):
         yield pa.RecordBatch.from_pylist(rows, pa.schema(columns.items()))
 
 
+@dataclass
+class ArchiveWritten(WriterCommitMessage):
+    name: str
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """One archive per task, from rows with a whole record. Readers skip its name until all tasks are done."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> ArchiveWritten:
+        files, root = _folder(self.path)
+        files.create_dir(root)
+        name = f"part-{uuid.uuid4().hex}.warc.gz"
+        with files.open_output_stream(f"{root}/_{name}", compression=None, buffer_size=1 << 20) as out:
+            for batch in batches:
+                for record in batch.column("record"):
+                    out.write(gzip.compress(record.as_buffer(), 6, mtime=0))
+        return ArchiveWritten(name)
+
+    def commit(self, messages: list[ArchiveWritten]) -> None:
+        files, root = _folder(self.path)
+        files.create_dir(root)  # no task makes it for a table without partitions
+        for done in messages:
+            files.move(f"{root}/_{done.name}", f"{root}/{done.name}")
+
+
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; the option ``payload`` set to ``true`` also reads payloads."""
+    """``spark.read.format("warc").load(folder)``; the option ``payload`` set to ``true`` also reads payloads.
+
+    Written rows have one column, ``record``, with a whole record.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -147,6 +189,9 @@ class WarcSource(DataSource):
     def schema(self) -> str:
         return SCHEMA
 
+    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        return WarcWriter(self.options["path"])
+
     def reader(self, schema: object) -> WarcReader:
         return WarcReader(self.options["path"], self.options.get("payload", "false").lower() == "true")
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +40,21 @@ def test_archives_give_back_every_page(spark, scratch):
     assert {r["refers_to"] for r in revisits.collect()} == {"urn:page:3"} and revisits.where("payload is not null").count() == 0
 
 
+def test_every_record_is_a_gzip_member(spark, scratch):
+    df = spark.range(50).selectExpr("id as page_id", "concat('http://x/', id) as url", "repeat('é', int(id)) as html")
+    write_warc(df, f"{scratch}/warc")
+    members = []
+    for path in glob.glob(f"{scratch}/warc/*.warc.gz"):
+        left = open(path, "rb").read()
+        while left:
+            member = zlib.decompressobj(31)
+            members.append(member.decompress(left))
+            left = member.unused_data
+    assert len(members) == 50 and all(m.startswith(b"WARC/1.1\r\n") and m.count(b"WARC/1.1") == 1 and m.endswith(b"\r\n\r\n") for m in members)
+    write_warc(df.limit(0), f"{scratch}/none")
+    assert read_warc(spark, f"{scratch}/none").isEmpty()
+
+
 def without_repeats(docs: dict[int, str | None], least: int) -> dict[int, str | None]:
     seen: list[tuple[int, list[str]]] = []
     out: dict[int, str | None] = {}
