@@ -15,6 +15,7 @@ TABLES = ("code_listing", "code_pnr_export", "pnr_export", "prod_export", "visit
 #: Each report with its shuffles of rows that have a visit id, those of its other exports included.
 REPORTS = {
     "visit_record": (jobs.visit_record, 6),
+    "cdr_acct_rej": (jobs.cdr_acct_rej, 2),
 }
 
 
