@@ -16,6 +16,7 @@ TABLES = ("code_listing", "code_pnr_export", "pnr_export", "prod_export", "visit
 REPORTS = {
     "visit_record": (jobs.visit_record, 6),
     "cdr_acct_rej": (jobs.cdr_acct_rej, 2),
+    "approx_distinct_visits": (jobs.approx_distinct_visits, 2),
 }
 
 
