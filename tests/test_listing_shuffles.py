@@ -17,6 +17,7 @@ REPORTS = {
     "visit_record": (jobs.visit_record, 6),
     "cdr_acct_rej": (jobs.cdr_acct_rej, 2),
     "approx_distinct_visits": (jobs.approx_distinct_visits, 2),
+    "streaming_code_listing": (lambda spark, folder: code_listing_view(spark, f"{folder}/code_listing.parquet"), 2),
 }
 
 
