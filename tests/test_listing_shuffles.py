@@ -19,6 +19,7 @@ REPORTS = {
     "approx_distinct_visits": (jobs.approx_distinct_visits, 2),
     "streaming_code_listing": (lambda spark, folder: code_listing_view(spark, f"{folder}/code_listing.parquet"), 2),
     "suggested_code_listing": (jobs.suggested_code_listing, 1),
+    "unmatched_codes": (jobs.unmatched_codes, 1),
 }
 
 
