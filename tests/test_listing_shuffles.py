@@ -20,6 +20,7 @@ REPORTS = {
     "streaming_code_listing": (lambda spark, folder: code_listing_view(spark, f"{folder}/code_listing.parquet"), 2),
     "suggested_code_listing": (jobs.suggested_code_listing, 1),
     "unmatched_codes": (jobs.unmatched_codes, 1),
+    "rejection_sources": (jobs.rejection_sources, 1),
 }
 
 
