@@ -21,6 +21,7 @@ REPORTS = {
     "suggested_code_listing": (jobs.suggested_code_listing, 1),
     "unmatched_codes": (jobs.unmatched_codes, 1),
     "rejection_sources": (jobs.rejection_sources, 1),
+    "coder_workload": (jobs.coder_workload, 4),
 }
 
 
