@@ -22,6 +22,7 @@ REPORTS = {
     "unmatched_codes": (jobs.unmatched_codes, 1),
     "rejection_sources": (jobs.rejection_sources, 1),
     "coder_workload": (jobs.coder_workload, 4),
+    "accepted_instead": (lambda spark, folder: research.code_outcomes(jobs.suggested_code_listing(spark, folder)), 1),
 }
 
 
