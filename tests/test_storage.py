@@ -196,7 +196,7 @@ def test_kept_reports_return_their_stored_rows(spark, sf0001, scratch):
     from coderwatch import jobs, kept
 
     names = [name for name, job in vars(kept).items() if hasattr(job, "__wrapped__")]
-    assert len(names) == 18
+    assert len(names) == 19
     for name in names:
         found = getattr(kept, name)(spark, sf0001, scratch)
         expect = getattr(jobs, name)(spark, sf0001)
