@@ -8,8 +8,11 @@ fragment by fragment, in separate tasks, and summed per pair.
 A group of copies would have a pair for every two of its members. So documents with equal
 sets count as one, and each is first compared with one other only: among the smallest documents of its shared shingles,
 the one that most of them name. Documents that this leaves apart are compared with one
-other again, now chosen at random for each shingle. Pairs that are connected by then are
-left out, all others are compared: no link between groups is lost.
+other again, now chosen at random for each shingle.
+
+What is then still apart is compared with groups as a whole: a document can only be similar
+to a member if the members together hold enough of its shingles. Where they do, the members
+that can be similar are compared one by one, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coderwatch.llm.components import connected_components
@@ -126,14 +129,17 @@ def _fragments(docs: DataFrame, size: int, fragments: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc long, fragment int, part array<int>")
 
 
+def _only(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    needed = staged(needed.distinct(), "shingle-docs")
+    return docs.join(F.broadcast(needed) if needed.count() <= BROADCAST_ROWS else needed, "doc", "left_semi")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, fragments: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough."""
     sizes = lambda side: sets.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"))
     open_ = staged(pairs.join(sizes("a"), "a").join(sizes("b"), "b").where(
         F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), "shingle-pairs")
-    needed = staged(open_.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "shingle-docs")
-    needed = F.broadcast(needed) if needed.count() <= BROADCAST_ROWS else needed
-    parts = staged(_fragments(docs.join(needed, "doc", "left_semi"), size, fragments), "shingle-fragments")
+    parts = staged(_fragments(_only(docs, open_.select(F.explode(F.array("a", "b")).alias("doc"))), size, fragments), "shingle-fragments")
     side = lambda name: parts.select(F.col("doc").alias(name), "fragment", F.col("part").alias(f"part_{name}"))
     counted = open_.join(side("b"), "b").join(side("a"), ["a", "fragment"]).select(
         "a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
@@ -175,6 +181,46 @@ def _with_sizes(apart: DataFrame, percent: int) -> DataFrame:
     return staged(rows.join(met.where(F.col("shared") >= enough).select("doc", "other"), "doc"), "shingle-sizes")
 
 
+def _near_groups(sized: DataFrame, percent: int) -> DataFrame:
+    """For each document the larger groups (``near``) whose members together hold enough of its beginning.
+
+    Of two groups, the smaller one's documents are compared with the other as a whole. A
+    large group so counts once for each of them, and not once for each of its members.
+    """
+    cell = ["shingle", "size", "other"]
+    rows = sized.join(sized.groupBy("group").agg(F.count_distinct("doc").alias("members")), "group").withColumn("rank", F.struct("members", "group"))
+    held = rows.groupBy("shingle", F.col("other").alias("size"), F.col("size").alias("other"), F.col("rank").alias("near")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"))
+    below = rows.join(held.groupBy(*cell).agg(F.max("near").alias("largest")), cell).where("rank < largest")
+    met = below.join(held, cell).where("rank < near").groupBy("doc", "n", "group", F.col("near.group").alias("near"), "other").agg(
+        F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+    enough = F.least(*[_least_shared(F.col("n"), F.col(m), percent) for m in ("least", "most")])
+    return staged(met.where(F.col("shared") >= enough).groupBy("doc", "n", "group", "near").agg(F.min("least").alias("least")), "shingle-near")
+
+
+def _with_members(near: DataFrame, sized: DataFrame, docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """The pairs (a, b) of a document and a member of a near group that can be similar.
+
+    A similar member holds all but a few of the shingles that the document shares with its
+    group. So members are only looked up by the shingles that are rarest in the group, one
+    more than these few, and must hold enough of them for their own size.
+    """
+    least_common = lambda n, m: F.ceil((n + m) * percent / (100 + percent))
+    members = sized.select("doc", F.col("group").alias("near"), F.col("n").alias("n_member")).distinct().join(near.select("near").distinct(), "near")
+    needed = _only(docs, near.select("doc").unionByName(members.select("doc")))
+    whole = staged(_beginnings(needed, size, 0, levels).select("doc", "first"), "shingle-whole")  # at 0 percent a beginning is the whole set
+    whole = whole.select("doc", F.explode("first").alias("shingle"))
+    held = members.join(whole, "doc").withColumnRenamed("doc", "member")
+    both = near.join(whole, "doc").join(held.groupBy("near", "shingle").agg(F.count(F.lit(1)).alias("holders")), ["near", "shingle"])
+    each = Window.partitionBy("doc", "near")  # at most one document's shingles
+    both = both.select("*", F.count(F.lit(1)).over(each).alias("common"), F.row_number().over(each.orderBy("holders", "shingle")).alias("place"))
+    both = both.withColumn("fewest", least_common(F.col("n"), F.greatest("least", F.ceil(F.col("n") * percent / 100))))
+    pairs = both.where("place <= common - fewest + 1").join(held, ["near", "shingle"]).withColumn("needed", least_common(F.col("n"), F.col("n_member")))
+    pairs = pairs.where("common >= needed").groupBy(
+        "doc", "group", "near", F.least("doc", "member").alias("a"), F.greatest("doc", "member").alias("b"), "needed", "fewest").count()
+    return pairs.where("count > needed - fewest").drop("needed", "fewest")
+
+
 def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8, level_bits: int = 22, rounds: int = 3,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``key``, ``n_shingles`` and ``component_id``.
@@ -193,7 +239,8 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
         return found.join(own.select("row", "id"), "row").join(first, "component_id").select(
             F.col("id").alias(key), "n_shingles", F.col("first").alias("component_id"))
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    every = staged(_beginnings(rows, size, percent, _frequency_levels(rows, size, level_bits)), "shingle-sets")
+    levels = _frequency_levels(rows, size, level_bits)
+    every = staged(_beginnings(rows, size, percent, levels), "shingle-sets")
     equal = staged(every.where("n > 0").groupBy("whole", "n").agg(F.min("doc").alias("doc")), "shingle-classes")  # documents with equal sets, under the smallest key
     sets = equal.select("doc", "n")
     postings = every.join(sets.select("doc"), "doc", "left_semi").select("doc", F.explode("first").alias("shingle"))
@@ -215,13 +262,14 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
         apart = _apart(shared, links, sets)
 
     sized = _with_sizes(apart, percent)
-    other = sized.select("shingle", F.col("doc").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"),
-                         F.col("size").alias("other"), F.col("other").alias("size"))
-    rest = sized.join(other, ["shingle", "size", "other"]).where((F.col("doc") < F.col("b")) & (F.col("group") != F.col("group_b"))
-                                                                 & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
-    rest = rest.groupBy(F.col("doc").alias("a"), "b", "n", "n_b").count().where(F.col("count") >= _least_shared(F.col("n"), F.col("n_b"), percent))
-    rest = rest.select("a", "b").join(tried, ["a", "b"], "left_anti")
-    links = links.unionByName(_similar(rest, sets, rows, size, percent, fragments))
+    pairs = _with_members(_near_groups(sized, percent), sized, rows, size, percent, levels)
+    pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"), "shingle-members")
+    # the likeliest member first: one link is enough to join two groups
+    best = pairs.groupBy("doc", "group", "near").agg(F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("pair")).select("group", "near", "pair.*")
+    found = _similar(best.select("a", "b").distinct(), sets, rows, size, percent, fragments)
+    joined = best.join(found, ["a", "b"]).select("group", "near").distinct()
+    rest = pairs.join(joined, ["group", "near"], "left_anti").select("a", "b").distinct().join(best, ["a", "b"], "left_anti")
+    links = links.unionByName(found).unionByName(_similar(rest, sets, rows, size, percent, fragments))
     final = equal.join(connected_components(links).withColumnRenamed("id", "doc"), "doc", "left").select(
         "whole", "n", F.coalesce("component", "doc").alias("component"))
     return every.select("doc", "n", "whole").join(final, ["whole", "n"], "left").select(

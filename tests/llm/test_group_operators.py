@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from coderwatch.llm import shingle_join
 from coderwatch.llm.components import connected_components
 from coderwatch.llm.line_runs import remove_repeated_runs
 from coderwatch.llm.shingle_join import near_duplicate_texts
@@ -171,3 +172,26 @@ def test_components_of_chains_and_stars(spark):
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).select(F.count(F.lit(1))).first()[0] == 0
+
+
+def test_changed_copies_are_not_compared_with_each_member_of_a_group(spark, monkeypatch):
+    pick = random.Random(3)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(200)]  # made-up words
+    texts = []
+    for i in range(150):  # one large group
+        at = pick.randrange(200)
+        texts.append(" ".join([*base[:at], f"x{i}", *base[at + 1 :]]))
+    for i in range(40):  # shorter and changed, so just not similar to any of them
+        at = pick.randrange(10, 160)
+        texts.append(" ".join([*base[:at], f"y{i}", f"z{i}", *base[at + 2 : 171]]))
+    compared, similar = [], shingle_join._similar
+
+    def counted(pairs, *options):
+        compared.append(pairs.count())
+        return similar(pairs, *options)
+
+    monkeypatch.setattr(shingle_join, "_similar", counted)
+    found = near_duplicate_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found if r["doc_id"] < 150} == {0}
+    assert {r["component_id"] for r in found if r["doc_id"] >= 150} == {150}
+    assert sum(compared) < 5 * len(texts), compared
