@@ -11,7 +11,7 @@ the one that most of them name. Documents that this leaves apart are compared wi
 other again, now chosen at random for each shingle.
 
 What is then still apart is compared with groups as a whole: a document can only be similar
-to a member if the members together hold enough of its shingles. Where they do, the members
+to a member if they have one of their rarest shared shingles in common. Where they do, the members
 that can be similar are compared one by one, so no link between groups is lost.
 """
 
@@ -152,53 +152,54 @@ def _apart(shared: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
     """The postings of those shingles whose documents the links leave in several groups."""
     groups = connected_components(links).withColumnRenamed("id", "b")
     grouped = shared.join(groups, "b", "left").select("shingle", F.col("b").alias("doc"), F.coalesce("component", "b").alias("group"))
-    several = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
+    several = grouped.groupBy("shingle").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("holders")).where("low < high").select("shingle", "holders")
     return staged(grouped.join(several, "shingle").join(sets.select("doc", "n"), "doc"), "shingle-apart")
 
 
 def _least_shared(n: Column, m: Column, percent: int) -> Column:
     """How many shingles similar sets of ``n`` and ``m`` share at their beginnings, at least.
 
-    What they share beyond the shorter beginning is at most the rest of that set.
+    What they share beyond the shorter beginning is less than ``percent`` of the larger set.
     """
-    rest = F.ceil(F.greatest(n, m) * percent / 100) - 1
-    return (n + m) * percent / (100 + percent) - rest
+    return F.floor((n + m) * percent / (100 + percent) - F.greatest(n, m) * percent / 100) + 1
 
 
-def _with_sizes(apart: DataFrame, percent: int) -> DataFrame:
-    """The postings, once for each size (``other``) of sets in other groups that a document can still be similar to.
+def _rarest(apart: DataFrame, percent: int) -> DataFrame:
+    """The postings by which sets of other groups are looked up, for each size (``other``) that these can have.
 
-    Sizes go by steps of 5 %. A document must share enough of its beginning with all sets
+    Sizes go by steps of 2 %. A document must share enough of its beginning with all sets
     of that size together. Heavily changed copies don't, so they never meet a large group.
+    Of what the others share, similar sets have all but a few in common. So they meet in
+    one of the rarest shingles of both, one more than these few, and the others are left out.
     """
-    rows = apart.withColumn("size", F.floor(F.log("n") / F.log(F.lit(1.05))).cast("int"))
+    rows = apart.withColumn("size", F.floor(F.log("n") / F.log(F.lit(1.02))).cast("int"))
     cells = rows.groupBy("shingle", F.col("size").alias("other")).agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
     met = rows.join(cells, "shingle").where("(low <> group or high <> group)").where(
         (F.col("most") * 100 >= F.col("n") * percent) & (F.col("least") * percent <= F.col("n") * 100))
-    met = met.groupBy("doc", "n", "other").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
-    enough = F.least(*[_least_shared(F.col("n"), F.col(m), percent) for m in ("least", "most")])
-    return staged(rows.join(met.where(F.col("shared") >= enough).select("doc", "other"), "doc"), "shingle-sizes")
+    each = Window.partitionBy("doc", "other")  # at most one document's beginning
+    met = met.select("doc", "shingle", "group", "n", "size", "other", F.count(F.lit(1)).over(each).alias("shared"), F.min("least").over(each).alias("least"),
+                     F.max("most").over(each).alias("most"), F.row_number().over(each.orderBy("holders", "shingle")).alias("place"))
+    enough = F.greatest(F.lit(1), F.least(*[_least_shared(F.col("n"), F.col(m), percent) for m in ("least", "most")]))
+    return staged(met.where(F.col("place") <= F.col("shared") - enough + 1).select("doc", "shingle", "group", "n", "size", "other"), "shingle-rarest")
 
 
-def _near_groups(sized: DataFrame, percent: int) -> DataFrame:
-    """For each document the larger groups (``near``) whose members together hold enough of its beginning.
+def _near_groups(rarest: DataFrame) -> DataFrame:
+    """For each document the larger groups (``near``) that have one of its rarest shingles among their members' own.
 
     Of two groups, the smaller one's documents are compared with the other as a whole. A
     large group so counts once for each of them, and not once for each of its members.
     """
     cell = ["shingle", "size", "other"]
-    rows = sized.join(sized.groupBy("group").agg(F.count_distinct("doc").alias("members")), "group").withColumn("rank", F.struct("members", "group"))
-    held = rows.groupBy("shingle", F.col("other").alias("size"), F.col("size").alias("other"), F.col("rank").alias("near")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"))
+    rows = rarest.join(rarest.groupBy("group").agg(F.count_distinct("doc").alias("members")), "group").withColumn("rank", F.struct("members", "group"))
+    held = rows.groupBy("shingle", F.col("other").alias("size"), F.col("size").alias("other"), F.col("rank").alias("near")).agg(F.min("n").alias("least"))
     below = rows.join(held.groupBy(*cell).agg(F.max("near").alias("largest")), cell).where("rank < largest")
-    met = below.join(held, cell).where("rank < near").groupBy("doc", "n", "group", F.col("near.group").alias("near"), "other").agg(
-        F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
-    enough = F.least(*[_least_shared(F.col("n"), F.col(m), percent) for m in ("least", "most")])
-    return staged(met.where(F.col("shared") >= enough).groupBy("doc", "n", "group", "near").agg(F.min("least").alias("least")), "shingle-near")
+    met = below.join(held, cell).where("rank < near")
+    return staged(met.groupBy("doc", "n", "group", F.col("near.group").alias("near")).agg(F.min("least").alias("least")), "shingle-near")
 
 
-def _with_members(near: DataFrame, sized: DataFrame, docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+def _with_members(near: DataFrame, rarest: DataFrame, docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """The pairs (a, b) of a document and a member of a near group that can be similar.
 
     A similar member holds all but a few of the shingles that the document shares with its
@@ -206,7 +207,7 @@ def _with_members(near: DataFrame, sized: DataFrame, docs: DataFrame, size: int,
     more than these few, and must hold enough of them for their own size.
     """
     least_common = lambda n, m: F.ceil((n + m) * percent / (100 + percent))
-    members = sized.select("doc", F.col("group").alias("near"), F.col("n").alias("n_member")).distinct().join(near.select("near").distinct(), "near")
+    members = rarest.select("doc", F.col("group").alias("near"), F.col("n").alias("n_member")).distinct().join(near.select("near").distinct(), "near")
     needed = _only(docs, near.select("doc").unionByName(members.select("doc")))
     whole = staged(_beginnings(needed, size, 0, levels).select("doc", "first"), "shingle-whole")  # at 0 percent a beginning is the whole set
     whole = whole.select("doc", F.explode("first").alias("shingle"))
@@ -261,8 +262,8 @@ def near_duplicate_texts(docs: DataFrame, size: int = 5, percent: int = 80, frag
         tried = tried.unionByName(named)
         apart = _apart(shared, links, sets)
 
-    sized = _with_sizes(apart, percent)
-    pairs = _with_members(_near_groups(sized, percent), sized, rows, size, percent, levels)
+    rarest = _rarest(apart, percent)
+    pairs = _with_members(_near_groups(rarest), rarest, rows, size, percent, levels)
     pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"), "shingle-members")
     # the likeliest member first: one link is enough to join two groups
     best = pairs.groupBy("doc", "group", "near").agg(F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("pair")).select("group", "near", "pair.*")

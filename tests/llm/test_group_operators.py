@@ -195,3 +195,32 @@ def test_changed_copies_are_not_compared_with_each_member_of_a_group(spark, monk
     assert {r["component_id"] for r in found if r["doc_id"] < 150} == {0}
     assert {r["component_id"] for r in found if r["doc_id"] >= 150} == {150}
     assert sum(compared) < 5 * len(texts), compared
+
+
+def test_changed_copies_are_looked_up_by_few_of_their_shingles(spark, monkeypatch):
+    pick = random.Random(5)
+    texts = []
+    for _ in range(3):
+        base = [f"w{pick.randrange(10**6)}" for _ in range(240)]  # made-up words
+        for _ in range(50):  # changed in a few places and cut, so that some are similar and many just not
+            words = list(base)
+            for _ in range(pick.randrange(2, 7)):
+                words[pick.randrange(240)] = f"x{pick.randrange(10**6)}"
+            texts.append(" ".join(words[pick.randrange(20) : 240 - pick.randrange(20)]))
+    sets = []
+    for text in texts:
+        words = text.split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = groups_of(list(range(len(sets))), links)
+    postings, near_groups = [], shingle_join._near_groups
+
+    def counted(rows, *options):
+        postings.append(rows.select("doc", "shingle").distinct().count() / max(1, rows.select("doc").distinct().count()))
+        return near_groups(rows, *options)
+
+    monkeypatch.setattr(shingle_join, "_near_groups", counted)
+    found = near_duplicate_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
+    assert len(set(expected.values())) > 10
+    assert postings[0] < 20, postings
